@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellforge.operators import health
+from cellforge.operators import features, health, trends
 from cellforge.session import work_path
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
@@ -51,3 +51,59 @@ def capacity_fade_trend(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_health_by_chemistry(spark: SparkSession, folder: str) -> DataFrame:
     return health.fleet_health_by_chemistry(health.health_report(_curated(spark, folder)),
                                             read_table(spark, folder, "cells"))
+
+
+def signal_moments(spark: SparkSession, folder: str) -> DataFrame:
+    return features.signal_moments(_curated(spark, folder))
+
+
+def power_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.power_stats(_curated(spark, folder))
+
+
+def time_step_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.time_step_stats(_curated(spark, folder))
+
+
+def capacity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.capacity_stats(_curated(spark, folder))
+
+
+def change_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.change_rate_stats(_curated(spark, folder))
+
+
+def ic_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.ic_stats(_curated(spark, folder))
+
+
+def ic_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return features.ic_peaks(_curated(spark, folder))
+
+
+def voltage_current_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return features.voltage_current_profile(_curated(spark, folder))
+
+
+def _profile(spark: SparkSession, folder: str) -> DataFrame:
+    return features.voltage_current_profile(_curated(spark, folder))
+
+
+def cycle_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cycle_differences(_profile(spark, folder))
+
+
+def cycle_pct_change(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cycle_pct_change(_profile(spark, folder))
+
+
+def cycle_cumsum(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cycle_cumsum(_profile(spark, folder))
+
+
+def cycle_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cycle_rolling(_profile(spark, folder))
+
+
+def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.moving_average(_curated(spark, folder))
