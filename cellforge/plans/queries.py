@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellforge.operators import features, health, trends
+from cellforge.operators import feature_table, features, health, spectral, trends
 from cellforge.session import work_path
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
@@ -107,3 +107,26 @@ def cycle_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return trends.moving_average(_curated(spark, folder))
+
+
+def fft_features(spark: SparkSession, folder: str) -> DataFrame:
+    return spectral.fft_features(_curated(spark, folder))
+
+
+def psd_features(spark: SparkSession, folder: str) -> DataFrame:
+    return spectral.psd_features(_curated(spark, folder))
+
+
+def wavelet_features(spark: SparkSession, folder: str) -> DataFrame:
+    return spectral.wavelet_features(_curated(spark, folder))
+
+
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the expanded per-cycle feature table and returns it as read back."""
+    path = work_path(spark, "features")
+    feature_table.write_feature_table(_curated(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_table.feature_summary(feature_table.build_feature_table(_curated(spark, folder)))
