@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellforge.operators import feature_table, features, health, spectral, trends
+from cellforge.operators import cleaning, feature_table, features, health, profiling, spectral, trends
 from cellforge.session import work_path
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
@@ -130,3 +130,78 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table.feature_summary(feature_table.build_feature_table(_curated(spark, folder)))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_profile(read_table(spark, folder, "cell_samples"))
+
+
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_column_profile(read_table(spark, folder, "cell_samples"))
+
+
+def summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.summary_statistics(_curated(spark, folder))
+
+
+def approx_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_summary_statistics(_curated(spark, folder))
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.histogram(_curated(spark, folder))
+
+
+def density_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.density_histogram(_curated(spark, folder))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.correlation_matrix(_curated(spark, folder))
+
+
+def anomalies_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.anomalies_zscore(_curated(spark, folder))
+
+
+def anomalies_iqr(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.anomalies_iqr(_curated(spark, folder))
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.preview(_curated(spark, folder))
+
+
+def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.cast_numeric(read_table(spark, folder, "cell_samples"))
+
+
+def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.impute_mean(_curated(spark, folder)).select(
+        "sample_id", "cell_id", "voltage", "current", "capacity", "temperature")
+
+
+def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.impute_mode(_curated(spark, folder)).select("sample_id", "cell_id", "step")
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.standardize(_curated(spark, folder))
+
+
+def drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _curated(spark, folder).where("cycle IS NOT NULL")
+    return cleaning.drop_outliers(spark, cur).select("sample_id", "cell_id", "cycle")
+
+
+def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the cleaned table and the per-cell scaler table; returns the cleaned rows."""
+    out = work_path(spark, "cleaned")
+    cleaned, scaler = cleaning.clean_measurements(spark, _curated(spark, folder))
+    cleaned.hint("rebalance", "cell_id").write.mode("overwrite").partitionBy("cell_id").parquet(f"{out}/samples")
+    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
+    return spark.read.parquet(f"{out}/samples").select(*cleaned.columns)
+
+
+def preprocess_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.preprocess_summary(spark, _curated(spark, folder))
