@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellforge.operators import cleaning, feature_table, features, health, profiling, spectral, trends
+from cellforge.operators import cleaning, feature_table, features, health, profiling, quality, spectral, trends
+from cellforge.plans import training
+from cellforge.sources import exports, reports
 from cellforge.session import work_path
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
@@ -205,3 +207,56 @@ def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.preprocess_summary(spark, _curated(spark, folder))
+
+
+def sample_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sample_quality_report(read_table(spark, folder, "cell_samples"), read_table(spark, folder, "cells"),
+                                         read_table(spark, folder, "upload_files"))
+
+
+def ingest_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes typed reports and the quarantine of unparseable bodies; returns the typed rows."""
+    good, bad = reports.ingest_run_reports(read_table(spark, folder, "run_reports"))
+    out = work_path(spark, "run-reports")
+    good.write.mode("overwrite").parquet(f"{out}/reports")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/reports")
+
+
+def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    good, _ = reports.ingest_run_reports(read_table(spark, folder, "run_reports"))
+    return quality.run_leaderboard(good, read_table(spark, folder, "training_jobs"))
+
+
+def export_health_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the health report as CSV with a header and returns the rows read back."""
+    report = health.health_report(_curated(spark, folder))
+    path = work_path(spark, "health-csv")
+    if not exports.write_csv(report, path):
+        return spark.createDataFrame([], report.schema)
+    return exports.read_csv(spark, path, report.schema)
+
+
+def training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs every submitted job against the per-cycle feature table; models and records go to a work folder."""
+    out = work_path(spark, "training")
+    table = training.write_feature_rows(spark, _curated(spark, folder), f"{out}/features")
+    return training.run_training_jobs(spark, read_table(spark, folder, "training_jobs"), table, out)
+
+
+def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the submitted jobs and the default model, then answers every forecast request."""
+    from cellforge.models import design, evaluation, forecast as fc_mod
+    out = work_path(spark, "serving")
+    cur = _curated(spark, folder)
+    table = training.write_feature_rows(spark, cur, f"{out}/features")
+    training.run_training_jobs(spark, read_table(spark, folder, "training_jobs"), table, out)
+    rows = design.model_inputs(cur).persist()
+    bundle, _ = evaluation.train_and_score(rows)
+    train = design.with_split(rows).where("is_train")
+    spread = fc_mod.residual_spread(bundle, train)
+    fc, problems = training.serve_requests(spark, read_table(spark, folder, "forecast_requests"), rows, bundle,
+                                           spread, table, out)
+    fc.write.mode("overwrite").parquet(f"{out}/forecasts")
+    problems.write.mode("overwrite").parquet(f"{out}/problems")
+    return spark.read.parquet(f"{out}/forecasts").drop("method")
