@@ -39,7 +39,7 @@ DEFAULTS = {
 MAX_TREE_DEPTH = 30
 # Bytes of split statistics a forest task may hold per pass; bounding it keeps
 # deep forests within executor memory at the cost of more passes.
-FOREST_MEMORY_MB = 64
+FOREST_MEMORY_MB = 32
 
 
 def canonical_algorithm(name: str | None) -> str | None:

@@ -91,7 +91,7 @@ def train_and_score(design_rows: DataFrame, model_type: str = DEFAULT_MODEL, par
 def cross_validate(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
                    features=FEATURES, folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM) -> DataFrame:
     """Per-fold R² on held-out rows with the mean and population deviation over folds."""
-    d = rows.withColumn("_fold", design.fold_column(folds, seed)).persist()
+    d = rows.withColumn("_fold", design.fold_column(folds, seed))
 
     def one(k):
         b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), params, seed=seed)
@@ -100,7 +100,6 @@ def cross_validate(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dic
         return (k, int(m["n"]), m["r2"])
 
     res = parallel_map(one, range(folds), parallelism)
-    d.unpersist()
     spark = rows.sparkSession
     out = spark.createDataFrame(res, "fold int, rows bigint, r2 double")
     return out.crossJoin(out.agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2")))
@@ -121,7 +120,7 @@ def sample_points(n_iter: int, seed: int = 42, grid: dict = BOOSTED_GRID) -> lis
 def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_MODEL, features=FEATURES,
            folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM):
     """Cross-validated R² of every point on training rows; returns (results DataFrame, best point)."""
-    d = train_rows.withColumn("_fold", design.fold_column(folds, seed)).persist()
+    d = train_rows.withColumn("_fold", design.fold_column(folds, seed))
     tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
 
     def one(task):
@@ -130,7 +129,6 @@ def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_
         return i, k, r2_value(b.predict(d.where(F.col("_fold") == k)))
 
     scores = parallel_map(one, tasks, parallelism)
-    d.unpersist()
     spark = train_rows.sparkSession
     rows = [(i, k, float(r) if r is not None else None) for i, k, r in scores]
     long = spark.createDataFrame(rows, "point int, fold int, r2 double")
@@ -151,8 +149,7 @@ def learning_curve(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dic
     """Training and validation R² at training shares 0.1 .. 1.0 with nested subsets per fold."""
     fractions = [round(0.1 * i, 1) for i in range(1, 11)]
     d = (rows.withColumn("_fold", design.fold_column(folds, seed))
-         .withColumn("_u", design.unit_hash(F.col("cell_id"), F.col("cycle"), F.lit(str(seed)), F.lit("subset")))
-         .persist())
+         .withColumn("_u", design.unit_hash(F.col("cell_id"), F.col("cycle"), F.lit(str(seed)), F.lit("subset"))))
     tasks = [(f, k) for f in fractions for k in range(folds)]
 
     def one(task):
@@ -164,7 +161,6 @@ def learning_curve(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dic
         return f, k, int(tr["n"]), tr["r2"], va
 
     res = parallel_map(one, tasks, parallelism)
-    d.unpersist()
     spark = rows.sparkSession
     long = spark.createDataFrame(res, "fraction double, fold int, n bigint, tr double, va double")
     return long.groupBy("fraction").agg(

@@ -1,7 +1,7 @@
 """Model jobs over a folder of the lab's tables: design rows through RUL.
 
-Design rows are small (one row per cycle) and are persisted once per job
-because every fit reads them several times. Fitted bundles are saved under
+Design rows are small (one row per cycle) and are written once per job to the
+checkpoint root because every fit reads them several times. Fitted bundles are saved under
 the session's checkpoint root.
 """
 
@@ -23,7 +23,11 @@ K = ["cell_id", "cycle"]
 
 
 def _design(spark: SparkSession, folder: str) -> DataFrame:
-    return design.model_inputs(curated_samples(spark, folder)).persist()
+    """Design rows written once to the checkpoint root and read back: every fit rereads
+    them from shared storage instead of executor memory, and lineage stops here."""
+    path = work_path(spark, "design")
+    design.model_inputs(curated_samples(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _split(d: DataFrame):
@@ -216,7 +220,7 @@ def _forecast_parts(spark: SparkSession, folder: str):
     d = _design(spark, folder)
     bundle, _ = evaluation.train_and_score(d)
     train, _ = _split(d)
-    fc = forecast.forecast(d, bundle).persist()
+    fc = forecast.forecast(d, bundle)
     return d, bundle, train, fc
 
 

@@ -251,7 +251,8 @@ def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     cur = _curated(spark, folder)
     table = training.write_feature_rows(spark, cur, f"{out}/features")
     training.run_training_jobs(spark, read_table(spark, folder, "training_jobs"), table, out)
-    rows = design.model_inputs(cur).persist()
+    design.model_inputs(cur).write.parquet(f"{out}/design")
+    rows = spark.read.parquet(f"{out}/design")
     bundle, _ = evaluation.train_and_score(rows)
     train = design.with_split(rows).where("is_train")
     spread = fc_mod.residual_spread(bundle, train)

@@ -34,8 +34,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
             .select("sample_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def normalize(raw: DataFrame) -> DataFrame:
-    """Row-wise normalisation of a raw sample row (no deduplication)."""
+def normalize(raw: DataFrame, extra=()) -> DataFrame:
+    """Row-wise normalisation of a raw sample row (no deduplication), plus ``extra`` expressions."""
     return raw.select(
         "sample_id",
         norm_id(F.col("cell_id")).alias("cell_id"),
@@ -46,6 +46,7 @@ def normalize(raw: DataFrame) -> DataFrame:
         nan_to_null(F.col("temperature")).alias("temperature"),
         norm_id(F.col("step")).alias("step"),
         "loaded_at",
+        *extra,
     )
 
 
