@@ -54,7 +54,7 @@ def test_impute_mean_keeps_cell_means(spark):
     assert all(r["capacity"] is None for r in got)
 
 
-def _drop_outliers_reference(pdf, cols, t=3.0):
+def _drop_outliers_pandas(pdf, cols, t=3.0):
     keep = pdf.copy()
     for c in cols:
         parts = []
@@ -78,7 +78,7 @@ def test_drop_outliers_is_sequential(spark):
             rows.append((len(rows) + 1, cell, 1 + i // 10, i + 1, f"{v:.5f}", 1.0 + rng.normal(0, 0.1), q))
     cur = curate(raw_samples(spark, rows))
     got = {r["sample_id"] for r in cleaning.drop_outliers(spark, cur).collect()}
-    want = _drop_outliers_reference(cur.toPandas(), cleaning.OUTLIER_COLUMNS)
+    want = _drop_outliers_pandas(cur.toPandas(), cleaning.OUTLIER_COLUMNS)
     assert got == want and len(got) < len(rows)
 
 

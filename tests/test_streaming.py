@@ -7,8 +7,15 @@ from tests.conftest import raw_samples
 T0 = dt.datetime(2025, 1, 1)
 
 
+def day(d):
+    return T0 + dt.timedelta(days=d, hours=3)
+
+
+def key(r):
+    return (r["cell_id"], r["cycle"])
+
+
 def _raw(spark):
-    day = lambda d: T0 + dt.timedelta(days=d, hours=3)
     return raw_samples(spark, [
         (1, "a", 1, 1, "3.70", 1.0, 2.0, T0, 25.0, day(0)),
         (2, "A", 1, 2, "3.80", 1.0, 2.1, T0, 25.0, day(0)),
@@ -41,7 +48,6 @@ def test_cycle_stats_stream_equals_batch(spark, tmp_path):
     root = str(tmp_path / "stats")
     got = cycle_stats.run_until_caught_up(spark, landing, root, max_files_per_trigger=1)
     want = cycle_stats.cycle_stats(curate(raw))
-    key = lambda r: (r["cell_id"], r["cycle"])
     assert sorted(got.collect(), key=key) == sorted(want.select(*got.columns).collect(), key=key)
     again = cycle_stats.run_until_caught_up(spark, landing, root)
     assert sorted(again.collect(), key=key) == sorted(got.collect(), key=key)
