@@ -117,18 +117,54 @@ def sample_points(n_iter: int, seed: int = 42, grid: dict = BOOSTED_GRID) -> lis
     return [pts[i] for i in idx]
 
 
+def _boosted_scores(d: DataFrame, points: list[dict], features, folds: int, seed: int, parallelism: int):
+    """Held-out R² of boosted-tree points, one fit per point group and fold.
+
+    Points that differ only in ``n_estimators`` share one fit with the largest
+    count: ``evaluateEachIteration`` gives the held-out squared error after
+    every round, so each smaller count is read off the same model's first
+    rounds.
+    """
+    groups: dict[tuple, list[int]] = {}
+    for i, p in enumerate(points):
+        key = tuple(sorted((k, v) for k, v in p.items() if k != "n_estimators"))
+        groups.setdefault(key, []).append(i)
+    tasks = [(key, k) for key in groups for k in range(folds)]
+
+    def one(task):
+        key, k = task
+        members = groups[key]
+        rounds = max(int(points[i]["n_estimators"]) for i in members)
+        params = {**dict(key), "n_estimators": rounds}
+        b = estimators.fit(d.where(F.col("_fold") != k), DEFAULT_MODEL, list(features), params, seed=seed)
+        held = d.where(F.col("_fold") == k)
+        assembled = b.model.stages[0].transform(held)
+        errors = b.regressor_stage().evaluateEachIteration(assembled, "squared")
+        var = held.agg(F.var_pop(LABEL)).first()[0]
+        out = []
+        for i in members:
+            mse = errors[int(points[i]["n_estimators"]) - 1]
+            out.append((i, k, (1.0 - mse / var) if var else None))
+        return out
+
+    return [row for part in parallel_map(one, tasks, parallelism) for row in part]
+
+
 def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_MODEL, features=FEATURES,
            folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM):
     """Cross-validated R² of every point on training rows; returns (results DataFrame, best point)."""
     d = train_rows.withColumn("_fold", design.fold_column(folds, seed))
-    tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
+    if model_type == DEFAULT_MODEL:
+        scores = _boosted_scores(d, points, features, folds, seed, parallelism)
+    else:
+        tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
 
-    def one(task):
-        i, k = task
-        b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), points[i], seed=seed)
-        return i, k, r2_value(b.predict(d.where(F.col("_fold") == k)))
+        def one(task):
+            i, k = task
+            b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), points[i], seed=seed)
+            return i, k, r2_value(b.predict(d.where(F.col("_fold") == k)))
 
-    scores = parallel_map(one, tasks, parallelism)
+        scores = parallel_map(one, tasks, parallelism)
     spark = train_rows.sparkSession
     rows = [(i, k, float(r) if r is not None else None) for i, k, r in scores]
     long = spark.createDataFrame(rows, "point int, fold int, r2 double")

@@ -76,3 +76,21 @@ def _sql():
 
 
 SAMPLE_QUALITY_REPORT_SQL = _sql()
+
+
+RUN_LEADERBOARD_SQL = """WITH p AS (SELECT report_id, job_id, fetched_at, replace(body, 'NaN', 'null') AS b FROM run_reports),
+v AS (SELECT * FROM p WHERE json_valid(b) AND starts_with(ltrim(b), '{')),
+r AS (SELECT report_id, job_id, fetched_at, trim(json_extract_string(b, '$.algorithm')) AS algorithm,
+             CAST(json_extract(b, '$.mse') AS DOUBLE) AS mse, CAST(json_extract(b, '$.r2') AS DOUBLE) AS r2
+      FROM v),
+w AS (SELECT * FROM r WHERE algorithm IS NOT NULL AND mse IS NOT NULL AND r2 IS NOT NULL
+        AND job_id IN (SELECT job_id FROM training_jobs)),
+l AS (SELECT job_id, arg_max(algorithm, (fetched_at, -report_id)) AS algorithm,
+             arg_max(r2, (fetched_at, -report_id)) AS r2, arg_max(mse, (fetched_at, -report_id)) AS mse
+      FROM w GROUP BY job_id),
+c AS (SELECT job_id, r2, mse, CASE lower(trim(algorithm)) WHEN 'xgboost' THEN 'XGBoost'
+        WHEN 'randomforest' THEN 'RandomForest' WHEN 'svr' THEN 'SVR' WHEN 'lightgbm' THEN 'LightGBM'
+        WHEN 'lstm' THEN 'LSTM' ELSE upper(trim(algorithm)) END AS algorithm FROM l)
+SELECT algorithm, count(*) AS runs, arg_max(job_id, (r2, -job_id)) AS best_job_id, max(r2) AS best_r2,
+       arg_max(mse, (r2, -job_id)) AS best_mse, avg(r2) AS mean_r2
+FROM c GROUP BY algorithm"""
