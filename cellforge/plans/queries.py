@@ -30,8 +30,16 @@ def baseline_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return health.baseline_capacity(_curated(spark, folder))
 
 
+def run_health_report(spark: SparkSession, samples_path: str, out_path: str) -> DataFrame:
+    """The health job: raw sample table path in, per-cycle health report written and returned."""
+    from cellforge.sources.tables import CELL_SAMPLES
+    raw = spark.read.schema(CELL_SAMPLES).parquet(samples_path)
+    health.health_report(samples.curate(raw)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
-    return health.health_report(_curated(spark, folder))
+    return run_health_report(spark, f"{folder.rstrip('/')}/cell_samples.parquet", work_path(spark, "health"))
 
 
 def soh_features(spark: SparkSession, folder: str) -> DataFrame:
