@@ -124,7 +124,7 @@ class ModelBundle:
         self.model.write().overwrite().save(f"{path}/pipeline")
         meta = {"model_type": self.model_type, "features": self.features, "target": self.target,
                 "params": self.params}
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         (spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string")
          .coalesce(1).write.mode("overwrite").text(f"{path}/meta"))
 

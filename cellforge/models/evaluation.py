@@ -219,7 +219,7 @@ def compare_models(scored: list[DataFrame], names: list[str] | None = None, labe
 def feature_importance(bundle: estimators.ModelBundle, k: int = 20) -> DataFrame:
     """Top-k features by tree importance, else absolute linear coefficient; nothing otherwise."""
     stage = bundle.regressor_stage()
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     if hasattr(stage, "featureImportances"):
         scores = stage.featureImportances.toArray().tolist()
     elif hasattr(stage, "coefficients"):
