@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellforge.operators import cleaning, feature_table, features, health, profiling, quality, spectral, trends
 from cellforge.plans import training
 from cellforge.sources import exports, reports
-from cellforge.session import work_path
+from cellforge.session import work_path, write_and_read
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
 
@@ -133,9 +133,8 @@ def wavelet_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the expanded per-cycle feature table and returns it as read back."""
-    path = work_path(spark, "features")
-    feature_table.write_feature_table(_curated(spark, folder), path)
-    return spark.read.parquet(path)
+    return write_and_read(feature_table.build_feature_table(_curated(spark, folder)),
+                          work_path(spark, "features"), "cell_id")
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,9 +207,8 @@ def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the cleaned table and the per-cell scaler table; returns the cleaned rows."""
     out = work_path(spark, "cleaned")
     cleaned, scaler = cleaning.clean_measurements(spark, _curated(spark, folder))
-    cleaned.hint("rebalance", "cell_id").write.mode("overwrite").partitionBy("cell_id").parquet(f"{out}/samples")
-    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-    return spark.read.parquet(f"{out}/samples").select(*cleaned.columns)
+    write_and_read(scaler, f"{out}/scaler")
+    return write_and_read(cleaned, f"{out}/samples", "cell_id")
 
 
 def preprocess_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,17 @@ def work_path(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def write_and_read(df, path: str, partition_by: str | None = None, rebalance: bool = True):
+    """Write ``df`` as parquet (replacing ``path``) and read it back with the same schema.
+
+    Reading with the written schema keeps partition columns typed as written
+    (a numeric-looking cell id stays a string) and cuts the lineage at storage.
+    """
+    writer_df = df.hint("rebalance", partition_by) if (partition_by and rebalance) else df
+    writer = writer_df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

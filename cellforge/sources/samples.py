@@ -109,7 +109,9 @@ def ingest(spark: SparkSession, raw: DataFrame, out_path: str) -> IngestResult:
 
 def read_curated(spark: SparkSession, curated_path: str) -> DataFrame:
     """Read a curated table written by :func:`ingest`, columns in canonical order."""
-    return spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
+    from cellforge.sources.tables import CELL_SAMPLES
+    schema = normalize(spark.createDataFrame([], CELL_SAMPLES)).schema
+    return spark.read.schema(schema).parquet(curated_path).select(*CURATED_COLUMNS)
 
 
 def ingest_samples(spark: SparkSession, folder: str, out_path: str) -> DataFrame:

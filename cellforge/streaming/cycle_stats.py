@@ -76,7 +76,9 @@ class CycleStatsSink:
         new_rows.unpersist()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.results).select(*K, *STATS)
+        schema = "cell_id string, cycle bigint, n_samples bigint, voltage_mean double, voltage_min double, " \
+                 "voltage_max double, capacity_mean double"
+        return self.spark.read.schema(schema).parquet(self.results).select(*K, *STATS)
 
 
 def start(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 8):
