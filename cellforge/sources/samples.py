@@ -26,12 +26,15 @@ MEASUREMENTS = ["voltage", "current", "capacity", "temperature"]
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One raw row per ``sample_id``: the version with the greatest ``loaded_at``.
 
-    Rows equal in (sample_id, loaded_at) are copies, so the pick is unique.
+    Rows equal in (sample_id, loaded_at) are copies, so taking each column's
+    value at the greatest loaded_at picks one consistent row. One ``max_by``
+    per column (rather than one over a struct of all columns) lets the
+    optimizer drop the columns a query never uses, down to the parquet scan.
     """
-    cols = [c for c in raw.columns if c != "sample_id"]
+    cols = [c for c in raw.columns if c not in ("sample_id", "loaded_at")]
     return (raw.groupBy("sample_id")
-            .agg(F.max_by(F.struct(*cols), "loaded_at").alias("r"))
-            .select("sample_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+            .agg(*[F.max_by(c, "loaded_at").alias(c) for c in cols], F.max("loaded_at").alias("loaded_at"))
+            .select("sample_id", *[c for c in raw.columns if c != "sample_id"]))
 
 
 def normalize(raw: DataFrame, extra=()) -> DataFrame:
