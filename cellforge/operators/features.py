@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellforge.functions.stats import pop_kurtosis, pop_skewness, rms
+from cellforge.functions.stats import pop_kurtosis, pop_skewness
 
 K = ["cell_id", "cycle"]
 SIGNALS = ["voltage", "current"]
@@ -51,45 +51,46 @@ def with_steps(samples: DataFrame) -> DataFrame:
     )
 
 
-def _moments(x: str) -> list[Column]:
-    c = F.col(x)
+def _moments(x: str) -> list[str]:
+    q = f"`{x}`"
     return [
-        F.avg(c).alias(f"{x}_mean"),
-        F.stddev_pop(c).alias(f"{x}_std"),
-        F.min(c).alias(f"{x}_min"),
-        F.max(c).alias(f"{x}_max"),
-        (F.max(c) - F.min(c)).alias(f"{x}_range"),
-        pop_skewness(c).alias(f"{x}_skewness"),
-        pop_kurtosis(c).alias(f"{x}_kurtosis"),
-        rms(c).alias(f"{x}_rms"),
-        (F.max(c) - F.min(c)).alias(f"{x}_peak_to_peak"),
+        f"avg({q}) AS {x}_mean",
+        f"stddev_pop({q}) AS {x}_std",
+        f"min({q}) AS {x}_min",
+        f"max({q}) AS {x}_max",
+        f"max({q}) - min({q}) AS {x}_range",
+        f"CASE WHEN var_pop({q}) > 0 THEN skewness({q}) END AS {x}_skewness",
+        f"CASE WHEN var_pop({q}) > 0 THEN kurtosis({q}) END AS {x}_kurtosis",
+        f"sqrt(avg({q} * {q})) AS {x}_rms",
+        f"max({q}) - min({q}) AS {x}_peak_to_peak",
     ]
 
 
-def _spread(c: Column, name: str, stats=("mean", "std", "min", "max", "range")) -> list[Column]:
-    out = {
-        "mean": F.avg(c), "std": F.stddev_pop(c), "min": F.min(c), "max": F.max(c),
-        "range": F.max(c) - F.min(c),
-    }
-    return [out[s].alias(f"{name}_{s}") for s in stats]
+def _spread(expr: str, name: str, stats=("mean", "std", "min", "max", "range")) -> list[str]:
+    out = {"mean": f"avg({expr})", "std": f"stddev_pop({expr})", "min": f"min({expr})", "max": f"max({expr})",
+           "range": f"max({expr}) - min({expr})"}
+    return [f"{out[s]} AS {name}_{s}" for s in stats]
 
 
 def time_domain_aggs(families: tuple[str, ...]) -> list[Column]:
-    """Aggregate expressions of the chosen time-domain families over ``with_steps`` rows."""
-    aggs: list[Column] = []
+    """Aggregate expressions of the chosen time-domain families over ``with_steps`` rows.
+
+    Built as SQL text: one JVM call per expression keeps the construction of
+    wide aggregates cheap.
+    """
+    aggs: list[str] = []
     if "moments" in families:
         aggs += _moments("voltage") + _moments("current")
     if "power" in families:
-        aggs += _spread(F.col("voltage") * F.col("current"), "power")
+        aggs += _spread("voltage * `current`", "power")
     if "time_steps" in families:
-        aggs += [F.sum("gap").alias("cycle_duration"), F.avg("gap").alias("avg_time_step"),
-                 F.stddev_pop("gap").alias("time_step_std")]
+        aggs += ["sum(gap) AS cycle_duration", "avg(gap) AS avg_time_step", "stddev_pop(gap) AS time_step_std"]
     if "capacity" in families:
-        aggs += _spread(F.col("capacity"), "capacity")
+        aggs += _spread("capacity", "capacity")
     if "change_rate" in families:
-        aggs += [F.avg("dv").alias("voltage_change_rate_mean"), F.stddev_pop("dv").alias("voltage_change_rate_std"),
-                 F.avg("di").alias("current_change_rate_mean"), F.stddev_pop("di").alias("current_change_rate_std")]
-    return aggs
+        aggs += ["avg(dv) AS voltage_change_rate_mean", "stddev_pop(dv) AS voltage_change_rate_std",
+                 "avg(di) AS current_change_rate_mean", "stddev_pop(di) AS current_change_rate_std"]
+    return [F.expr(a) for a in aggs]
 
 
 def time_domain_features(curated: DataFrame, families=("moments",), min_samples: int = 2) -> DataFrame:
@@ -145,7 +146,7 @@ def _all_cycles(curated: DataFrame, min_samples: int) -> DataFrame:
 def ic_stats(curated: DataFrame) -> DataFrame:
     """Incremental capacity statistics; cycles with n >= 3 (all-null row when no IC value)."""
     ic = ic_values(curated)
-    stats = ic.groupBy(*K).agg(*_spread(F.col("ic"), "ic"),
+    stats = ic.groupBy(*K).agg(*[F.expr(a) for a in _spread("ic", "ic")],
                                pop_skewness("ic").alias("ic_skewness"),
                                pop_kurtosis("ic").alias("ic_kurtosis"))
     return _all_cycles(curated, 3).join(stats, K, "left")
