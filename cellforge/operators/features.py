@@ -287,3 +287,35 @@ VOLTAGE_CURRENT_PROFILE_SQL = _with_curated(f"""{_SQL_CYCLES}
 SELECT cell_id, cycle, count(*) FILTER (WHERE voltage IS NOT NULL AND "current" IS NOT NULL) AS points,
        avg(voltage) AS voltage_mean, avg("current") AS current_mean
 FROM s GROUP BY cell_id, cycle""")
+
+
+def feature_coverage(curated: DataFrame) -> DataFrame:
+    """Per (cell, cycle): sample count, signal gaps and which feature families the cycle feeds.
+
+    Time-domain families need 2 samples, incremental capacity 3, spectral and
+    wavelet families 4 with no gap in the signal, the SOH family a capacity
+    reading. One aggregate over the cycle samples.
+    """
+    n = F.count(F.lit(1))
+    agg = cycle_samples(curated).groupBy(*K).agg(
+        n.alias("n_samples"),
+        F.count_if(F.col("voltage").isNull()).alias("voltage_gaps"),
+        F.count_if(F.col("current").isNull()).alias("current_gaps"),
+        F.count("capacity").alias("capacity_readings"))
+    return agg.select(
+        "*",
+        (F.col("n_samples") >= 2).alias("time_domain"),
+        (F.col("n_samples") >= 3).alias("incremental_capacity"),
+        ((F.col("n_samples") >= 4) & (F.col("voltage_gaps") == 0)).alias("voltage_spectrum"),
+        ((F.col("n_samples") >= 4) & (F.col("current_gaps") == 0)).alias("current_spectrum"),
+        (F.col("capacity_readings") > 0).alias("soh_label"))
+
+
+FEATURE_COVERAGE_SQL = _with_curated(f"""{_SQL_CYCLES},
+a AS (SELECT cell_id, cycle, count(*) AS n_samples, count(*) FILTER (WHERE voltage IS NULL) AS voltage_gaps,
+             count(*) FILTER (WHERE "current" IS NULL) AS current_gaps, count(capacity) AS capacity_readings
+      FROM s GROUP BY cell_id, cycle)
+SELECT *, n_samples >= 2 AS time_domain, n_samples >= 3 AS incremental_capacity,
+       n_samples >= 4 AND voltage_gaps = 0 AS voltage_spectrum, n_samples >= 4 AND current_gaps = 0 AS current_spectrum,
+       capacity_readings > 0 AS soh_label
+FROM a""")

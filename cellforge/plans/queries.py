@@ -267,3 +267,7 @@ def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     fc.write.mode("overwrite").parquet(f"{out}/forecasts")
     problems.write.mode("overwrite").parquet(f"{out}/problems")
     return spark.read.parquet(f"{out}/forecasts").drop("method")
+
+
+def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return features.feature_coverage(_curated(spark, folder))
