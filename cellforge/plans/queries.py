@@ -138,7 +138,8 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return feature_table.feature_summary(feature_table.build_feature_table(_curated(spark, folder)))
+    """Feature counts per category and missing cells of the expanded table before zero-filling."""
+    return feature_table.feature_summary(feature_table.build_feature_table(_curated(spark, folder), fill=False))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
