@@ -180,6 +180,25 @@ def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_
     return ranked.drop("point"), best
 
 
+def tune(train_rows: DataFrame, method: str = "grid", n_iter: int = 50, seed: int = 42, **kw):
+    """Grid, random or 'bayesian' search over the boosted-tree grid.
+
+    'bayesian' is accepted for compatibility and runs the seeded random search.
+    """
+    import warnings
+    method = method.strip().lower()
+    if method == "bayesian":
+        warnings.warn("bayesian search is not available; running random search instead")
+        method = "random"
+    if method == "grid":
+        points = grid_points()
+    elif method == "random":
+        points = sample_points(n_iter, seed)
+    else:
+        raise ValueError(f"unknown search method {method!r}")
+    return search(train_rows, points, seed=seed, **kw)
+
+
 def learning_curve(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
                    features=FEATURES, folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM) -> DataFrame:
     """Training and validation R² at training shares 0.1 .. 1.0 with nested subsets per fold."""

@@ -57,6 +57,10 @@ def approx_column_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def summary_statistics(curated: DataFrame, cols=STAT_COLUMNS) -> DataFrame:
     """count, mean, sample std, quartiles, corrected skewness/kurtosis and missing share per column."""
+    numeric = {f.name for f in curated.schema.fields if f.dataType.typeName() in ("double", "float", "long", "integer")}
+    cols = [c for c in cols if c in numeric]
+    if not cols:
+        raise ValueError("summary statistics need at least one numeric column")
     rows = F.count(F.lit(1))
     v = F.col("value")
     agg = unpivot(curated, cols).groupBy("column").agg(

@@ -18,6 +18,10 @@ MI_BINS = 10
 
 
 def _long(rows: DataFrame, candidates, label: str = LABEL) -> DataFrame:
+    """(y, feature, value) rows; empty when the target or every candidate is absent."""
+    candidates = [c for c in candidates if c in rows.columns]
+    if label not in rows.columns or not candidates:
+        return rows.sparkSession.createDataFrame([], "y double, feature string, value double")
     stack = "stack({}, {}) AS (feature, value)".format(
         len(candidates), ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in candidates))
     return rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS y", stack)
