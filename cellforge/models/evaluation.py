@@ -20,7 +20,7 @@ from cellforge.models import design, estimators
 from cellforge.models.design import FEATURES, LABEL
 
 DEFAULT_MODEL = "XGBoost"
-PARALLELISM = 4
+PARALLELISM = 8
 
 # Search grid of the boosted-tree model, in listing order.
 BOOSTED_GRID = {
@@ -151,7 +151,7 @@ def _boosted_scores(d: DataFrame, points: list[dict], features, folds: int, seed
 
 
 def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_MODEL, features=FEATURES,
-           folds: int = 5, seed: int = 42, parallelism: int = 2 * PARALLELISM):
+           folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM):
     """Cross-validated R² of every point on training rows; returns (results DataFrame, best point)."""
     d = train_rows.withColumn("_fold", design.fold_column(folds, seed))
     if model_type == DEFAULT_MODEL:
