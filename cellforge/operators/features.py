@@ -152,14 +152,14 @@ def ic_stats(curated: DataFrame) -> DataFrame:
     return _all_cycles(curated, 3).join(stats, K, "left")
 
 
-def ic_peaks(curated: DataFrame) -> DataFrame:
-    """Count and height of local IC maxima at or above the cycle's mean IC value.
+def peak_stats(ic_rows: DataFrame) -> DataFrame:
+    """Per cycle from IC rows (K, voltage, seq, sample_id, ic): value count and peak statistics.
 
     Runs of equal consecutive values are merged first; the first and last
-    values are never peaks. Fewer than three IC values give NULLs.
+    values are never peaks; a peak must reach the cycle's mean IC value.
     """
     order = ["voltage", "seq", "sample_id"]
-    ic = ic_values(curated).where(F.col("ic").isNotNull())
+    ic = ic_rows.where(F.col("ic").isNotNull())
     whole = Window.partitionBy(*K)
     ordered = Window.partitionBy(*K).orderBy(*order)
     ic = ic.select(*K, *order, "ic",
@@ -172,17 +172,26 @@ def ic_peaks(curated: DataFrame) -> DataFrame:
         F.lag("ic").over(ordered).alias("prev"), F.lead("ic").over(ordered).alias("next"))
     is_peak = ((F.col("ic") > F.col("prev")) & (F.col("ic") > F.col("next"))
                & (F.col("ic") >= F.col("ic_avg")))
-    agg = peaks.groupBy(*K).agg(
-        F.max("ic_n").alias("ic_n"),
-        F.count_if(is_peak).alias("cnt"),
-        F.avg(F.when(is_peak, F.col("ic"))).alias("hmean"),
-        F.max(F.when(is_peak, F.col("ic"))).alias("hmax"))
-    enough = F.col("ic_n") >= 3
-    return (_all_cycles(curated, 3).join(agg, K, "left").select(
-        *K,
-        F.when(enough, F.col("cnt")).alias("ic_peak_count"),
-        F.when(enough, F.coalesce(F.col("hmean"), F.lit(0.0))).alias("ic_peak_height_mean"),
-        F.when(enough, F.coalesce(F.col("hmax"), F.lit(0.0))).alias("ic_peak_height_max")))
+    return peaks.groupBy(*K).agg(
+        F.max("ic_n").alias("_ic_n"),
+        F.count_if(is_peak).alias("_cnt"),
+        F.avg(F.when(is_peak, F.col("ic"))).alias("_hmean"),
+        F.max(F.when(is_peak, F.col("ic"))).alias("_hmax"))
+
+
+def peak_columns() -> list[Column]:
+    enough = F.col("_ic_n") >= 3
+    return [F.when(enough, F.col("_cnt")).alias("ic_peak_count"),
+            F.when(enough, F.coalesce(F.col("_hmean"), F.lit(0.0))).alias("ic_peak_height_mean"),
+            F.when(enough, F.coalesce(F.col("_hmax"), F.lit(0.0))).alias("ic_peak_height_max")]
+
+
+def ic_peaks(curated: DataFrame) -> DataFrame:
+    """Count and height of local IC maxima at or above the cycle's mean IC value (cycles with n >= 3).
+
+    Fewer than three IC values give NULLs; no peak gives 0, 0, 0.
+    """
+    return _all_cycles(curated, 3).join(peak_stats(ic_values(curated)), K, "left").select(*K, *peak_columns())
 
 
 def voltage_current_profile(curated: DataFrame) -> DataFrame:
