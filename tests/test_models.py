@@ -124,3 +124,24 @@ def test_grid_sampling_is_seeded():
     a, b = evaluation.sample_points(50, 42), evaluation.sample_points(50, 42)
     assert a == b and len({tuple(p.values()) for p in a}) == 50
     assert len(evaluation.grid_points()) == 81
+
+
+def test_search_scores_every_point_and_ranks(spark):
+    d = _synthetic(spark, 150)
+    points = [{"n_estimators": n, "learning_rate": lr, "max_depth": 2, "subsample": 1.0}
+              for lr in (0.1, 0.3) for n in (2, 5)]
+    ranked, best = evaluation.search(d, points, folds=3, parallelism=4)
+    rows = ranked.orderBy("rank").collect()
+    assert len(rows) == 4 and [r["rank"] for r in rows] == [1, 2, 3, 4]
+    assert {(r["n_estimators"], r["learning_rate"]) for r in rows} == {(2, 0.1), (5, 0.1), (2, 0.3), (5, 0.3)}
+    assert best == points[[(p["n_estimators"], p["learning_rate"]) for p in points].index(
+        (rows[0]["n_estimators"], rows[0]["learning_rate"]))]
+    # The score of a 2-round point read from the 5-round fit equals a separate 2-round fit.
+    fold = d.withColumn("_fold", design.fold_column(3, 42))
+    train, held = fold.where("_fold != 0"), fold.where("_fold = 0")
+    short = estimators.fit(train, "XGBoost", design.FEATURES, points[0])
+    r2 = evaluation.r2_value(short.predict(held))
+    long_fit = estimators.fit(train, "XGBoost", design.FEATURES, points[1])
+    mse = long_fit.regressor_stage().evaluateEachIteration(long_fit.model.stages[0].transform(held), "squared")[1]
+    var = held.agg(F.var_pop("label")).first()[0]
+    assert 1 - mse / var == pytest.approx(r2, rel=1e-9)
