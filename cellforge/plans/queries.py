@@ -133,8 +133,9 @@ def wavelet_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the expanded per-cycle feature table and returns it as read back."""
-    return write_and_read(feature_table.build_feature_table(_curated(spark, folder)),
-                          work_path(spark, "features"), "cell_id")
+    out = work_path(spark, "features")
+    table = feature_table.build_feature_table(_curated(spark, folder), stage_path=f"{out}/families")
+    return write_and_read(table, f"{out}/table", "cell_id")
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
