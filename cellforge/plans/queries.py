@@ -140,7 +140,9 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Feature counts per category and missing cells of the expanded table before zero-filling."""
-    return feature_table.feature_summary(feature_table.build_feature_table(_curated(spark, folder), fill=False))
+    table = feature_table.build_feature_table(_curated(spark, folder), fill=False,
+                                              stage_path=work_path(spark, "families"))
+    return feature_table.feature_summary(table)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
