@@ -120,13 +120,15 @@ class ModelBundle:
     def regressor_stage(self):
         return self.model.stages[-1]
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/pipeline")
+    def save(self, path: str, overwrite: bool = False) -> None:
+        """Save pipeline and metadata under ``path``; an existing bundle is replaced only with ``overwrite``."""
+        writer = self.model.write()
+        (writer.overwrite() if overwrite else writer).save(f"{path}/pipeline")
         meta = {"model_type": self.model_type, "features": self.features, "target": self.target,
                 "params": self.params}
         spark = SparkSession.builder.getOrCreate()
         (spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string")
-         .coalesce(1).write.mode("overwrite").text(f"{path}/meta"))
+         .coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").text(f"{path}/meta"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ModelBundle":

@@ -30,12 +30,11 @@ def baseline_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return health.baseline_capacity(_curated(spark, folder))
 
 
-def run_health_report(spark: SparkSession, samples_path: str, out_path: str) -> DataFrame:
+def run_health_report(spark: SparkSession, samples_path: str, out_path: str, overwrite: bool = False) -> DataFrame:
     """The health job: raw sample table path in, per-cycle health report written and returned."""
     from cellforge.sources.tables import CELL_SAMPLES
     raw = spark.read.schema(CELL_SAMPLES).parquet(samples_path)
-    health.health_report(samples.curate(raw)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return write_and_read(health.health_report(samples.curate(raw)), out_path, overwrite=overwrite)
 
 
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +241,7 @@ def export_health_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the health report as CSV with a header and returns the rows read back."""
     report = health.health_report(_curated(spark, folder))
     path = work_path(spark, "health-csv")
-    if not exports.write_csv(report, path):
+    if not exports.write_csv(report, path, overwrite=True):
         return spark.createDataFrame([], report.schema)
     return exports.read_csv(spark, path, report.schema)
 

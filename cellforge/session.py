@@ -65,14 +65,16 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def write_and_read(df, path: str, partition_by: str | None = None, rebalance: bool = True):
-    """Write ``df`` as parquet (replacing ``path``) and read it back with the same schema.
+def write_and_read(df, path: str, partition_by: str | None = None, rebalance: bool = True,
+                   overwrite: bool = False):
+    """Write ``df`` as parquet and read it back with the same schema.
 
     Reading with the written schema keeps partition columns typed as written
     (a numeric-looking cell id stays a string) and cuts the lineage at storage.
+    An existing ``path`` is an error unless ``overwrite`` is set.
     """
     writer_df = df.hint("rebalance", partition_by) if (partition_by and rebalance) else df
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

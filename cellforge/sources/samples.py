@@ -80,12 +80,13 @@ class IngestResult:
     quarantined: int
 
 
-def ingest(spark: SparkSession, raw: DataFrame, out_path: str) -> IngestResult:
+def ingest(spark: SparkSession, raw: DataFrame, out_path: str, overwrite: bool = False) -> IngestResult:
     """Write the curated table (partitioned by cell) and the voltage quarantine.
 
     ``duplicates`` counts repeated deliveries of one (sample_id, loaded_at);
     ``superseded`` counts older versions replaced by a later ``loaded_at``.
-    Both counts come from one aggregate over the raw table.
+    Both counts come from one aggregate over the raw table. Existing output
+    under ``out_path`` is replaced only when ``overwrite`` is set.
     """
     versions = raw.groupBy("sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     per_sample = versions.groupBy("sample_id").agg(
@@ -100,10 +101,11 @@ def ingest(spark: SparkSession, raw: DataFrame, out_path: str) -> IngestResult:
     quarantine_path = f"{out_path}/quarantine"
     # Rebalance by cell so one file set is written per cell without sending a
     # hot cell's rows to a single task (adaptive execution splits skew).
+    mode = "overwrite" if overwrite else "errorifexists"
     (normalize(latest).hint("rebalance", "cell_id")
-     .write.mode("overwrite").partitionBy("cell_id").parquet(curated_path))
+     .write.mode(mode).partitionBy("cell_id").parquet(curated_path))
     bad = quarantine(latest)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode(mode).parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).count()
     latest.unpersist()
     return IngestResult(curated_path, quarantine_path, int(counts["input_rows"] or 0),
