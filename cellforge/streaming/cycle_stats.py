@@ -39,7 +39,11 @@ def cycle_stats(samples: DataFrame) -> DataFrame:
 
 
 class CycleStatsSink:
-    """The foreachBatch function and the tables it maintains under ``root``."""
+    """The foreachBatch function and the tables it maintains under ``root``.
+
+    The sink owns ``root`` (state, staging, results and the stream checkpoint):
+    give it a folder used for nothing else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")

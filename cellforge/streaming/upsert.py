@@ -37,7 +37,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class CuratedTable:
-    """Upsertable curated sample table under ``root`` with an applied-batch log."""
+    """Upsertable curated sample table under ``root`` with an applied-batch log.
+
+    The table owns ``root``: give it a folder used for nothing else, since
+    compaction replaces the block folders it wrote earlier.
+    """
 
     def __init__(self, spark: SparkSession, root: str, block: int = BLOCK):
         self.spark, self.root, self.block = spark, root.rstrip("/"), block
