@@ -27,9 +27,14 @@ def _long(rows: DataFrame, candidates, label: str = LABEL) -> DataFrame:
     return rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS y", stack)
 
 
+def rank_key(score):
+    """The score rounded to 12 significant digits, so equal features tie whatever the summation order."""
+    return F.format_string("%.11e", score).cast("double")
+
+
 def rank_scores(scores: DataFrame, k: int) -> DataFrame:
     """(feature, score) -> rank by score descending, NULLs last, ties by name; rank <= k."""
-    w = Window.orderBy(F.desc_nulls_last("score"), F.asc("feature"))
+    w = Window.orderBy(rank_key(F.col("score")).desc_nulls_last(), F.asc("feature"))
     return scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
@@ -97,7 +102,8 @@ def _rank_sql(score_sql: str, k: int, candidates=FEATURES, label: str = LABEL) -
     return design_sql(f""", lng AS ({long}),
 sc AS (SELECT feature, {score_sql} AS score FROM lng GROUP BY feature)
 SELECT feature, score, CAST(rk AS INTEGER) AS rank FROM (
-  SELECT feature, score, row_number() OVER (ORDER BY score DESC NULLS LAST, feature) AS rk FROM sc)
+  SELECT feature, score, row_number() OVER (ORDER BY CAST(printf('%.11e', score) AS DOUBLE) DESC NULLS LAST, feature) AS rk
+  FROM sc)
 WHERE rk <= {k}""")
 
 
