@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import html_text, near_duplicates, quality_rules, secret_scan, sharding, vector_search
+from cellforge.llm import (html_text, mixing, near_duplicates, quality_rules, secret_scan, sharding, unigram_tokenizer,
+                           vector_search)
 
 SHARDS = 16
 
@@ -48,3 +49,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per secret found in a document: where it is and the forest's score."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return found.select("doc_id", F.inline("secrets"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to train on, and how often, once the sources are mixed to their target weights."""
+    return mixing.mix(_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives back its text."""
+    vocabulary = unigram_tokenizer.load_pieces()
+    encoded = unigram_tokenizer.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    decoded = unigram_tokenizer.decode_texts(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
+                          F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))
