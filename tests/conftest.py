@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -18,8 +17,6 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     })
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellforge-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
