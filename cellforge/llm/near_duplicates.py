@@ -48,8 +48,12 @@ HUBS = 8
 SMALL_CELL = 32
 OUTSIDERS_PER_BLOCK = 2048
 TEXTS_PER_BLOCK = 16384
-SKETCH_BITS = 4096
+SKETCH_BITS = 2048
 
+#: Slots of the table that tells, before texts are moved, which of them are wanted; a full one lets all pass.
+WANTED_SLOTS = 1 << 23
+
+PROFILE = ["doc_id", "n_shingles", "class", "sketch", "block", "counts"]
 _BLOCK = 1 << 16
 _TEXTS_COUNTED_AT_ONCE = 2000
 _LEVELS = 4  # of rarity for each doubling of the count
@@ -69,14 +73,21 @@ def _fingerprint(shingle_set: np.ndarray) -> int:
     return int((mix(shingle_set).sum() + np.uint64(len(shingle_set))).astype(np.int64))
 
 
+def _sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` parity bits in 64-bit numbers; each shingle flips one of them."""
+    odd = np.bincount((shingle_set % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with its set's size and class, then this task's counts of texts per shingle counter."""
     shift = np.uint64(64 - COUNTERS.bit_length() + 1)
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        ids, sizes, classes, held = batch.column("doc_id"), [], [], []
+        ids, sizes, classes, sketches, held = batch.column("doc_id"), [], [], [], []
         for _, s in _texts(batch):
             sizes.append(len(s))
+            sketches.append(_sketch(s))
             classes.append(_fingerprint(s) if len(s) else None)
             held.append((s >> shift).astype(np.int64))
             if len(held) == _TEXTS_COUNTED_AT_ONCE or len(s) > COUNTERS:
@@ -84,13 +95,15 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = []
         if held:
             counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                          pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())],
-                                         ["doc_id", "n_shingles", "class", "block", "counts"])
+        words = np.concatenate([*sketches, np.empty(0, np.int64)])
+        yield pa.RecordBatch.from_arrays(
+            [ids, pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+             pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * (SKETCH_BITS // 64), words),
+             pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], PROFILE)
     blocks = [b.astype(np.int32).tobytes() for b in counts.reshape(-1, min(_BLOCK, COUNTERS))]
     none = pa.nulls(len(blocks), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())],
-                                     ["doc_id", "n_shingles", "class", "block", "counts"])
+    yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(blocks), pa.list_(pa.int64())),
+                                      pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], PROFILE)
 
 
 def _levels(group: pa.Table) -> pa.Table:
@@ -184,30 +197,55 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole set of each text, and its parity sketch of ``SKETCH_BITS`` bits: each shingle flips one."""
     for batch in batches:
-        sets, sketches = [], []
-        for _, s in _texts(batch):
-            sets.append(s.astype(np.int64))
-            odd = np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-            sketches.append(np.packbits(odd.astype(bool)).tobytes())
+        sets = [s.astype(np.int64) for _, s in _texts(batch)]
         if sets:
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.array(map(len, sets), pa.int64()), pa.array(sketches, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["class", "n", "sketch", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.ListArray.from_arrays(offsets, np.concatenate(sets))],
+                                             ["class", "shingles"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of classes whose sets are similar enough, counted on the whole sets."""
-    near = pairs
+def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and sketches allow for a link."""
     for side in "ab":
-        near = near.join(sets.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}")), side)
-    near = near.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+        pairs = pairs.join(classes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "sketch"))),
+                           F.col(side) == F.col(f"class_{side}")).drop(f"class_{side}")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return (pairs.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * differing <= F.col("n_a") + F.col("n_b"))
+            .select("a", "b", "n_a", "n_b"))
+
+
+def _wanted_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``class, text`` of the ``wanted`` documents; a table of hashed ids keeps most others from being shuffled."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS))
+    maps = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bits = np.zeros((WANTED_SLOTS // 32768 + 2, 4096), np.uint8)
+    for row in maps:
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            byte = bits[batch.column("part").to_numpy(), batch.column("position").to_numpy() // 8]
+            keep = byte >> (batch.column("position").to_numpy() % 8).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(keep.astype(bool)))
+
+    placed = texts.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("position"))
+    return placed.mapInArrow(passing, "doc_id bigint, text binary").join(wanted, "doc_id").select("class", "text")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` that are similar enough, counted on whole sets. Only their texts are read into sets."""
+    spark = pairs.sparkSession
+    near = write_and_read(_near(pairs, classes), work_path(spark, "pairs"))
+    wanted = near.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "doc_id"), "class")
+    wanted = write_and_read(wanted, work_path(spark, "wanted"))
+    sets = write_and_read(_wanted_texts(texts, wanted).mapInArrow(_sets, "class bigint, shingles array<bigint>"), work_path(spark, "sets"))
     for side in "ba":
         near = near.join(sets.select(F.col("class").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return near.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    links = near.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return write_and_read(links, work_path(spark, "links"))
 
 
 def _close(group: pa.Table) -> pa.Table:
@@ -215,7 +253,7 @@ def _close(group: pa.Table) -> pa.Table:
     outside = np.array(group.column("outside").to_pylist(), bool)
     inside = np.array(group.column("inside").to_pylist(), bool)
     names, parts, n = (group.column(c).to_numpy() for c in ("class", "component", "n"))
-    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(names), -1)
+    sketches = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
     others = np.flatnonzero(inside)
     pairs = []
     for i in np.flatnonzero(outside):
@@ -226,7 +264,7 @@ def _close(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _remaining(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _remaining(shared: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Candidate pairs with a common cell that the groups found so far keep apart.
 
     In each cell, the group with most of its texts is set against the outsiders, and those against
@@ -251,7 +289,7 @@ def _remaining(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
     blocks = many.groupBy("main").agg(F.ceil(F.count_if(F.col("component") != F.col("main")) / OUTSIDERS_PER_BLOCK).alias("rows"),
                                       F.ceil(F.count("*") / TEXTS_PER_BLOCK).alias("columns"))
     place = F.xxhash64("class")
-    many = many.join(blocks, "main").join(sets.select("class", "n", "sketch"), "class")
+    many = many.join(blocks, "main").join(classes.select("class", "n", "sketch"), "class")
     as_outsider = many.where("component != main").select(
         "*", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
         F.lit(True).alias("outside"), F.lit(False).alias("inside"))
@@ -272,9 +310,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     found = write_and_read(
-        texts.mapInArrow(_profile, "doc_id bigint, n_shingles bigint, class bigint, block int, counts binary"),
+        texts.mapInArrow(_profile, "doc_id bigint, n_shingles bigint, class bigint, sketch array<bigint>, block int, counts binary"),
         work_path(spark, "shingle-profile"))
-    profile = found.where("block is null").select("doc_id", "n_shingles", "class")
+    profile = found.where("block is null").drop("block", "counts")
     table = (found.where("block is not null").select("block", "counts").groupBy("block")
              .applyInArrow(_levels, "block int, levels binary").sort("block").collect())
     levels = np.frombuffer(b"".join(bytes(r.levels) for r in table), np.uint8)
@@ -296,11 +334,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = shared.groupBy("cell").agg(F.min_by("class", order).alias("hub"))
     pairs = (shared.join(hubs, "cell").where("hub != class")
              .select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct())
-    wanted = shared.select("class").distinct().join(profile.groupBy("class").agg(F.min("doc_id").alias("doc_id")), "class")
-    sets = write_and_read(texts.join(wanted, "doc_id").select("class", "text")
-                          .mapInArrow(_sets, "class bigint, n bigint, sketch binary, shingles array<bigint>"), work_path(spark, "sets"))
-    links = write_and_read(_verified(pairs, sets), work_path(spark, "links"))
-    more = write_and_read(_verified(_remaining(shared, connected_components(links), sets), sets), work_path(spark, "links"))
+    classes = profile.join(shared.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    classes = write_and_read(classes, work_path(spark, "classes"))
+    links = _verified(pairs, texts, classes)
+    more = _verified(_remaining(shared, connected_components(links), classes), texts, classes)
     groups = connected_components(links.unionByName(more))
 
     members = profile.join(groups, F.col("class") == F.col("node"), "left").select(
