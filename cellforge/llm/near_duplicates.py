@@ -39,7 +39,7 @@ HOT = 1 << 17
 #: Sizes of a band reach from its start to this many times as much.
 BAND_RATIO = 16
 #: Rarest cells that one task matches, on average.
-CELLS_PER_TASK = 1_000_000
+CELLS_PER_TASK = 250_000
 
 #: A large group's texts are first compared with about this many of them. Copies of one original may
 #: all resemble it and yet not each other, so that one text seldom brings a whole group together.
