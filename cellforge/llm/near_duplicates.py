@@ -43,7 +43,7 @@ CELLS_PER_TASK = 250_000
 
 #: A large group's texts are first compared with about this many of them. Copies of one original may
 #: all resemble it and yet not each other, so that one text seldom brings a whole group together.
-HUBS = 8
+HUBS = 2
 #: Cells with more texts than this are searched by sketches in blocks, of at most about the sizes below.
 SMALL_CELL = 32
 OUTSIDERS_PER_BLOCK = 2048
@@ -55,17 +55,18 @@ WANTED_SLOTS = 1 << 23
 
 PROFILE = ["doc_id", "n_shingles", "class", "sketch", "block", "counts"]
 _BLOCK = 1 << 16
-_TEXTS_COUNTED_AT_ONCE = 2000
+_TEXTS_AT_ONCE = 500
 _LEVELS = 4  # of rarity for each doubling of the count
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and shingle set of each text of a batch."""
-    texts = [t or b"" for t in batch.column("text").to_pylist()]
-    for first, run in runs(texts):
-        words, bounds = word_hashes(run, fold_case=True)
-        for i in range(len(run)):
-            yield first + i, shingles(words[bounds[i] : bounds[i + 1]])
+    for start in range(0, len(batch), _TEXTS_AT_ONCE):
+        texts = [t or b"" for t in batch.column("text").slice(start, _TEXTS_AT_ONCE).to_pylist()]
+        for first, run in runs(texts):
+            words, bounds = word_hashes(run, fold_case=True)
+            for i in range(len(run)):
+                yield start + first + i, shingles(words[bounds[i] : bounds[i + 1]])
 
 
 def _fingerprint(shingle_set: np.ndarray) -> int:
@@ -90,7 +91,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches.append(_sketch(s))
             classes.append(_fingerprint(s) if len(s) else None)
             held.append((s >> shift).astype(np.int64))
-            if len(held) == _TEXTS_COUNTED_AT_ONCE or len(s) > COUNTERS:
+            if len(held) == _TEXTS_AT_ONCE or len(s) > COUNTERS:
                 counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
                 held = []
         if held:
@@ -163,7 +164,7 @@ def _cell_blocks(levels: np.ndarray, n_buckets: int, hot: int):
                 cells.append(rare_cells(s, levels))
                 classes.append(np.full(len(cells[-1]), name, np.int64))
                 held += len(cells[-1])
-                if held >= 2 * CELLS_PER_TASK:
+                if held >= CELLS_PER_TASK:
                     yield deal(np.concatenate(cells), np.concatenate(classes))
                     cells, classes, held = [], [], 0
         if cells:
@@ -197,7 +198,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), _TEXTS_AT_ONCE)):
         sets = [s.astype(np.int64) for _, s in _texts(batch)]
         if sets:
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
