@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellforge.llm.components import connected_components
@@ -75,8 +75,14 @@ def _fingerprint(shingle_set: np.ndarray) -> int:
 
 
 def _sketch(shingle_set: np.ndarray) -> np.ndarray:
-    """``SKETCH_BITS`` parity bits in 64-bit numbers; each shingle flips one of them."""
-    odd = np.bincount((shingle_set % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Parity bits in 64-bit numbers; each shingle flips one of them.
+
+    There are ``SKETCH_BITS``, or four times as many as often as it takes to have two for each shingle.
+    """
+    bits = SKETCH_BITS
+    while bits < 2 * len(shingle_set):
+        bits *= 4
+    odd = np.bincount((shingle_set % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -96,10 +102,9 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = []
         if held:
             counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
-        words = np.concatenate([*sketches, np.empty(0, np.int64)])
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-             pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * (SKETCH_BITS // 64), words),
+             pa.ListArray.from_arrays(np.cumsum([0, *map(len, sketches)]).astype(np.int32), np.concatenate([*sketches, np.empty(0, np.int64)])),
              pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], PROFILE)
     blocks = [b.astype(np.int32).tobytes() for b in counts.reshape(-1, min(_BLOCK, COUNTERS))]
     none = pa.nulls(len(blocks), pa.int64())
@@ -206,12 +211,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["class", "shingles"])
 
 
+def _folded(sketch: str, other: str) -> Column:
+    """A sketch cut down to the length of the other, if that is shorter: the parities of its parts add up."""
+    def word(_: Column, i: Column) -> Column:
+        same_place = F.sequence(i, F.size(sketch) - 1, F.size(other))
+        return F.aggregate(same_place, F.lit(0).cast("bigint"), lambda total, k: total.bitwiseXOR(F.get(F.col(sketch), k)))
+
+    return F.when(F.size(sketch) <= F.size(other), F.col(sketch)).otherwise(F.transform(other, word))
+
+
 def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sizes and sketches allow for a link."""
     for side in "ab":
         pairs = pairs.join(classes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "sketch"))),
                            F.col(side) == F.col(f"class_{side}")).drop(f"class_{side}")
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    differing = F.aggregate(F.zip_with(_folded("sketch_a", "sketch_b"), _folded("sketch_b", "sketch_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     return (pairs.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * differing <= F.col("n_a") + F.col("n_b"))
             .select("a", "b", "n_a", "n_b"))
 
@@ -254,13 +268,20 @@ def _close(group: pa.Table) -> pa.Table:
     outside = np.array(group.column("outside").to_pylist(), bool)
     inside = np.array(group.column("inside").to_pylist(), bool)
     names, parts, n = (group.column(c).to_numpy() for c in ("class", "component", "n"))
-    sketches = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
-    others = np.flatnonzero(inside)
+    sketches = [x.view(np.uint64) for x in group.column("sketch").to_pandas()]
+    widths = np.array([len(x) for x in sketches])
+    others = {w: np.flatnonzero(inside & (widths == w)) for w in np.unique(widths[inside])}
+    rows = {w: np.stack([sketches[j] for j in at]) for w, at in others.items()}
     pairs = []
     for i in np.flatnonzero(outside):
-        differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        found = names[others[(7 * differing <= n[others] + n[i]) & (parts[others] != parts[i])]]
-        pairs.append(np.stack([np.minimum(found, names[i]), np.maximum(found, names[i])]))
+        for w, at in others.items():
+            least = min(w, widths[i])
+            if max(w, widths[i]) > 4 * least:
+                continue  # the sizes are too different
+            own, theirs = (np.bitwise_xor.reduce(x, axis=-2) for x in (sketches[i].reshape(-1, least), rows[w].reshape(len(at), -1, least)))
+            differing = np.bitwise_count(theirs ^ own).sum(axis=1, dtype=np.int64)
+            found = names[at[(7 * differing <= n[at] + n[i]) & (parts[at] != parts[i])]]
+            pairs.append(np.stack([np.minimum(found, names[i]), np.maximum(found, names[i])]))
     a, b = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.empty((2, 0), np.int64)
     return pa.table({"a": a, "b": b})
 
