@@ -32,7 +32,7 @@ DEFAULTS = {
     "XGBoost": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 1.0},
     "LightGBM": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 1.0, "num_leaves": 31},
     "RandomForest": {"n_estimators": 100, "max_depth": 10, "min_samples_leaf": 1, "min_samples_split": 2},
-    "SVR": {"kernel": "rbf", "C": 1.0, "epsilon": 0.1, "gamma": 0.0},
+    "SVR": {"kernel": "rbf", "C": 1.0, "epsilon": 0.1, "gamma": 0.0, "landmarks": 100},
     "LSTM": {"units": 64, "epochs": 50, "batch_size": 32},
     "Linear": {},
 }
@@ -55,7 +55,12 @@ def check_params(model_type: str, params: dict | None) -> dict:
     unknown = sorted(set(params) - set(DEFAULTS[model_type]))
     if unknown:
         raise ValueError(f"unknown parameters for {model_type}: {unknown}")
-    return {**DEFAULTS[model_type], **params}
+    merged = {**DEFAULTS[model_type], **params}
+    if merged.get("min_samples_split", 2) != 2:
+        raise ValueError("min_samples_split other than 2 is not supported; use min_samples_leaf")
+    if (merged.get("max_depth") or 0) > MAX_TREE_DEPTH:
+        raise ValueError(f"max_depth may be at most {MAX_TREE_DEPTH}")
+    return merged
 
 
 def regressor(model_type: str, params: dict | None, features: list[str], label: str = "label",
@@ -64,7 +69,7 @@ def regressor(model_type: str, params: dict | None, features: list[str], label:
     if model_type in ("XGBoost", "LightGBM"):
         depth = int(p["max_depth"]) if p["max_depth"] is not None else MAX_TREE_DEPTH
         if model_type == "LightGBM":
-            depth = min(depth, max(1, math.ceil(math.log2(int(p["num_leaves"])))))
+            depth = min(depth, max(1, math.floor(math.log2(int(p["num_leaves"])))))
         return GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
                             maxIter=int(p["n_estimators"]), stepSize=float(p["learning_rate"]),
                             maxDepth=min(depth, MAX_TREE_DEPTH), subsamplingRate=float(p["subsample"]),
@@ -77,7 +82,7 @@ def regressor(model_type: str, params: dict | None, features: list[str], label:
                                      maxMemoryInMB=FOREST_MEMORY_MB, seed=seed)
     if model_type == "SVR":
         return KernelSVR(featuresCols=features, labelCol=label, predictionCol=prediction, kernel=p["kernel"],
-                         C=float(p["C"]), epsilon=float(p["epsilon"]), gamma=float(p["gamma"]), seed=seed)
+                         C=float(p["C"]), epsilon=float(p["epsilon"]), gamma=float(p["gamma"]), landmarkCount=int(p["landmarks"]), seed=seed)
     if model_type == "LSTM":
         return RecurrentRegressor(featuresCols=features, labelCol=label, predictionCol=prediction,
                                   units=int(p["units"]), epochs=int(p["epochs"]), batchSize=int(p["batch_size"]),

@@ -112,13 +112,10 @@ class KernelSVR(Estimator, _SVRParams, DefaultParamsReadable, DefaultParamsWrita
         n, ymean = int(stats["n"]), float(stats["ym"] or 0.0)
         if n == 0:
             raise ValueError("no training rows")
-        # Landmarks: a seeded sample of bounded size, the only rows brought to the driver.
-        m = int(min(g(self.landmarkCount), n))
-        frac = min(1.0, 3.0 * m / n)
-        lm = np.asarray(rows.sample(fraction=frac, seed=g(self.seed)).limit(m).select(*cols)
-                        .toPandas().to_numpy(dtype=float))
-        if lm.shape[0] == 0:
-            lm = np.asarray(rows.limit(m).select(*cols).toPandas().to_numpy(dtype=float))
+        # Landmarks: the rows with the least seeded hashes, so all partitions have the same chance; the only rows
+        # brought to the driver.
+        place = F.xxhash64(F.lit(g(self.seed)), *cols, "_y")
+        lm = rows.orderBy(place, *cols).limit(g(self.landmarkCount)).select(*cols).toPandas().to_numpy(dtype=float)
         gamma = g(self.gamma) if g(self.gamma) > 0 else 1.0 / max(len(cols), 1)
         klm = kernel_matrix(lm, lm, kern, gamma, g(self.degree), g(self.coef0))
         vals, vecs = np.linalg.eigh((klm + klm.T) / 2)

@@ -46,7 +46,7 @@ def baseline_capacity(curated: DataFrame) -> DataFrame:
 def health_report(curated: DataFrame, eol: float = EOL_SOH) -> DataFrame:
     """Per (cell, cycle): capacity_mean, unclipped soh, below_eol and the cell's first EOL cycle."""
     h = with_baseline(cycle_capacity(curated))
-    soh = F.col("capacity_mean") / F.col("baseline")
+    soh = F.try_divide("capacity_mean", "baseline")
     h = h.select("cell_id", "cycle", "capacity_mean", soh.alias("soh"))
     return h.select(
         "cell_id", "cycle", "capacity_mean", "soh",
@@ -58,7 +58,7 @@ def health_report(curated: DataFrame, eol: float = EOL_SOH) -> DataFrame:
 def soh_features(curated: DataFrame) -> DataFrame:
     """Per-cycle label family: SOH, capacity_fade, capacity_fade_rate, capacity_retention."""
     h = with_baseline(cycle_capacity(curated))
-    soh = F.col("capacity_mean") / F.col("baseline")
+    soh = F.try_divide("capacity_mean", "baseline")
     fade = F.col("baseline") - F.col("capacity_mean")
     return h.select(
         "cell_id", "cycle",
@@ -77,7 +77,7 @@ def row_soh(curated: DataFrame) -> DataFrame:
     """
     samples = curated.where(F.col("cycle").isNotNull())
     base = baseline_capacity(samples).select("cell_id", "baseline")
-    ratio = F.col("capacity") / F.col("baseline")
+    ratio = F.try_divide("capacity", "baseline")
     clipped = F.when(ratio < 0, F.lit(0.0)).when(ratio > 1, F.lit(1.0)).otherwise(ratio)
     return (samples.join(base, "cell_id", "left")
             .select("sample_id", "cell_id", "cycle", clipped.alias("soh")))
@@ -89,7 +89,7 @@ def soh_curve(curated: DataFrame, cells: DataFrame, default_eol: float = EOL_SOH
     eol = cells.select("cell_id", F.col("eol_soh"))
     threshold = F.coalesce(F.col("eol_soh"), F.lit(default_eol))
     return (h.join(eol, "cell_id", "left")
-            .select("cell_id", "cycle", (F.col("capacity_mean") / F.col("baseline")).alias("soh"),
+            .select("cell_id", "cycle", (F.try_divide("capacity_mean", "baseline")).alias("soh"),
                     threshold.alias("eol_threshold"))
             .withColumn("below_eol", F.col("soh") < F.col("eol_threshold")))
 

@@ -101,7 +101,7 @@ def _bins(curated: DataFrame, cols, bins: int) -> DataFrame:
                          F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                          F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    binned = (long.join(stats.select("column", "_lo", "_w"), "column")
+    binned = (long.join(F.broadcast(stats.select("column", "_lo", "_w")), "column")  # one row per column
               .select("column", F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")),
                                         F.lit(bins - 1)).cast("int").alias("bin"))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))

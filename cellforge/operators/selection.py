@@ -28,8 +28,8 @@ def _long(rows: DataFrame, candidates, label: str = LABEL) -> DataFrame:
 
 
 def rank_key(score):
-    """The score rounded to 12 significant digits, so equal features tie whatever the summation order."""
-    return F.format_string("%.11e", score).cast("double")
+    """The score rounded to 12 significant digits, so equal features tie whatever the summation order; NULL stays NULL."""
+    return F.when(score.isNotNull(), F.format_string("%.11e", score).cast("double"))
 
 
 def rank_scores(scores: DataFrame, k: int) -> DataFrame:
@@ -79,7 +79,7 @@ def top_by_mutual_info(rows: DataFrame, candidates=FEATURES, label: str = LABEL,
     long = _long(rows, candidates, label)
     fr = long.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
                                      F.min("y").alias("_ylo"), F.max("y").alias("_yhi"))
-    cells = (long.join(fr, "feature")
+    cells = (long.join(F.broadcast(fr), "feature")  # one row per feature
              .select("feature", _bin(F.col("value"), F.col("_lo"), F.col("_hi"), bins).alias("xb"),
                      _bin(F.col("y"), F.col("_ylo"), F.col("_yhi"), bins).alias("yb"))
              .groupBy("feature", "xb", "yb").agg(F.count(F.lit(1)).alias("c")))

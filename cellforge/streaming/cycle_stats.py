@@ -67,7 +67,7 @@ class CycleStatsSink:
         touched = spark.read.parquet(f"{self.root}/touched/batch={key}")
         fresh = cycle_stats(self.state.read().join(touched, K, "left_semi"))
         cells = touched.select("cell_id").distinct()
-        current = _read(spark, self.results)
+        current = self.read() if _read(spark, self.results) is not None else None  # with cell ids as text
         rows = fresh
         if current is not None:
             keep = (current.join(cells, "cell_id", "left_semi").join(touched, K, "left_anti")

@@ -108,7 +108,7 @@ def test_unknown_parameters_are_rejected():
 
 def test_leaf_cap_limits_depth(spark):
     gbt = estimators.regressor("LightGBM", None, design.FEATURES)
-    assert gbt.getMaxDepth() == 5
+    assert gbt.getMaxDepth() == 4  # 32 leaves would be one too many
 
 
 def test_forecast_is_flat_from_latest_row(spark):
