@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -243,8 +244,7 @@ _encoders: dict[int, Encoder] = {}
 
 def decode(vocabulary: Pieces, token_ids: list[int]) -> str:
     """The text of encoded ids: pieces and bytes joined, without the leading space. Unknown ids count as nothing."""
-    known = vocabulary.texts
-    return b"".join([known.get(i, b"") for i in token_ids])[1:].decode("utf-8", "replace")
+    return b"".join(filter(None, map(vocabulary.texts.get, token_ids)))[1:].decode("utf-8", "replace")
 
 
 def load_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> Pieces:
@@ -273,6 +273,8 @@ def decode_texts(df: DataFrame, vocabulary: Pieces) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; null ids give a null text."""
     @F.arrow_udf("string")
     def text_of(token_ids: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else decode(vocabulary, ids) for ids in (x.as_py() for x in token_ids)], pa.string())
+        ids, ends = token_ids.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy())
+        return pa.array([decode(vocabulary, ids[a:b]) if known else None
+                         for a, b, known in zip([0, *ends[:-1]], ends, token_ids.is_valid().to_pylist())], pa.string())
 
     return df.withColumn("decoded", text_of("token_ids"))
