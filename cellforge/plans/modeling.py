@@ -8,6 +8,7 @@ the session's checkpoint root.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from cellforge.session import work_path
 from cellforge.sources.samples import curated_samples
 from cellforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 K = ["cell_id", "cycle"]
 
 
@@ -136,7 +139,8 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = s.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
     try:
         cv = evaluation.cross_validate(d).agg(F.first("mean_r2").alias("cv_mean"), F.first("std_r2").alias("cv_std"))
-    except Exception:
+    except Exception:  # the report is still of use without it
+        log.exception("cross-validation failed")
         cv = spark.createDataFrame([(None, None)], "cv_mean double, cv_std double")
     m = evaluation.regression_metrics(scored)
     return (m.crossJoin(counts).crossJoin(cv)
@@ -247,6 +251,16 @@ def rul_curve(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.rul_curve(health.soh_features(curated_samples(spark, folder)))
 
 
+def capacity_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of every cell in its future cycles, if it goes on along its trend."""
+    return forecast.capacity_trend_forecast(health.soh_features(curated_samples(spark, folder)))
+
+
+def rul_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend forecast replayed at every past cycle, beside the cell's actual end of life."""
+    return forecast.rul_backtest(health.soh_features(curated_samples(spark, folder)), read_table(spark, folder, "cells"))
+
+
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
     from cellforge.functions.parsing import norm_id
     return (read_table(spark, folder, "forecast_requests").dropDuplicates(["request_id"])
