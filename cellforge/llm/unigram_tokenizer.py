@@ -27,7 +27,9 @@ from cellforge.llm.word_hashes import runs
 MARK = "▁"  # stands for a space in a model file
 UNKNOWN_PENALTY = 10.0
 #: Words that a task remembers with their pieces before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+#: Texts of a batch that are turned into Python objects at a time.
+TEXTS_AT_ONCE = 500
 
 
 @dataclass
@@ -259,22 +261,27 @@ def encode_texts(df: DataFrame, vocabulary: Pieces, text_col: str = "text") -> D
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
         encoder = _encoders.setdefault(vocabulary.fingerprint, Encoder(vocabulary))
-        ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, run in runs([t or b"" for t in text.to_pylist()]):
-            own = encoder.encode(run)
-            ids.append(own[0])
-            sizes.append(own[1])
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(ids))
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(text), TEXTS_AT_ONCE):
+            for _, run in runs([t or b"" for t in text.slice(start, TEXTS_AT_ONCE).to_pylist()]):
+                ids, sizes = encoder.encode(run)
+                parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids))
+        return pa.concat_arrays(parts)
 
-    return df.withColumn("token_ids", encode(F.col(f"`{text_col}`").cast("binary")))
+    # Spark would otherwise repeat the encoding in every expression that reads the ids, such as their decoding.
+    return df.withColumn("token_ids", encode.asNondeterministic()(F.col(f"`{text_col}`").cast("binary")))
 
 
 def decode_texts(df: DataFrame, vocabulary: Pieces) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; null ids give a null text."""
     @F.arrow_udf("string")
     def text_of(token_ids: pa.Array) -> pa.Array:
-        ids, ends = token_ids.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy())
-        return pa.array([decode(vocabulary, ids[a:b]) if known else None
-                         for a, b, known in zip([0, *ends[:-1]], ends, token_ids.is_valid().to_pylist())], pa.string())
+        parts = [pa.array([], pa.string())]
+        for start in range(0, len(token_ids), TEXTS_AT_ONCE):
+            own = token_ids.slice(start, TEXTS_AT_ONCE)
+            ids, ends = own.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(own), 0).to_numpy())
+            parts.append(pa.array([decode(vocabulary, ids[a:b].tolist()) if known else None
+                                   for a, b, known in zip([0, *ends[:-1]], ends, own.is_valid().to_pylist())], pa.string()))
+        return pa.concat_arrays(parts)
 
     return df.withColumn("decoded", text_of("token_ids"))
