@@ -4,11 +4,13 @@ Every document gets base measures (words, symbols, repeated lines and passages)
 of compression ratio, compressed over plain bytes: of the whole text, and of its fixed chunks.
 Text that says the same again and again compresses far better than prose, and encoded or random
 strings hardly at all, so both ends of the scale are rejected. Short texts compress less than
-long ones; the limits therefore depend on the length that was compressed.
+long ones; the limits therefore depend on the length that was compressed. Hex digits pack to half
+their size however random they are, just as prose does, so they are judged by the bytes they spell.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +30,12 @@ class Band(NamedTuple):
     high: float
 
 
-#: Prose packs to about 0.7 at a few hundred bytes and 0.4 to 0.5 at many thousands. The limits leave room around
-#: that; under 128 bytes the compressor's own frame counts for too much to tell anything.
-BANDS = (Band(0, 0.0, 9.9), Band(128, 0.30, 1.00), Band(512, 0.27, 0.85), Band(2048, 0.24, 0.72), Band(16384, 0.20, 0.70))
+#: Prose packs to about 0.7 at a few hundred bytes and 0.4 to 0.5 at many thousands. Up to 2 KB the upper limits lie just
+#: under what random base64 in words of 8 to 30 characters packs to at the long end of each band; under 128 bytes the
+#: compressor's own frame counts for too much to tell anything.
+BANDS = (Band(0, 0.0, 9.9), Band(128, 0.30, 0.95), Band(192, 0.30, 0.91), Band(224, 0.30, 0.88), Band(320, 0.30, 0.86),
+         Band(384, 0.30, 0.84), Band(448, 0.30, 0.83), Band(512, 0.27, 0.81), Band(640, 0.27, 0.79), Band(768, 0.27, 0.78),
+         Band(1024, 0.27, 0.76), Band(1536, 0.27, 0.75), Band(2048, 0.24, 0.72), Band(16384, 0.20, 0.70))
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.5
 LEVEL = 3
@@ -40,6 +45,7 @@ MAX_REPEAT_PERCENT = 20
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "zstd_ratio double, bad_chunk_share double, in_band boolean")
 
+_HEX_RUN = re.compile(rb"[0-9A-Fa-f]{8,}")
 _WORD_CHAR = np.ones(256, np.int64)
 _WORD_CHAR[0x80:0xC0] = 0  # further bytes of a character
 _WORD_CHAR[[0x20, *range(0x09, 0x0E)]] = 0
@@ -72,13 +78,30 @@ def in_band(ratio: float, size: int, bands: tuple[Band, ...]) -> bool:
     return band.low <= ratio <= band.high
 
 
+def _spelled(run: re.Match[bytes]) -> bytes:
+    """The bytes that a run of hex digits stands for; plain numbers and words stay."""
+    digits = run[0]
+    if digits.isdigit() or digits.isalpha():
+        return digits
+    even = len(digits) & ~1
+    return bytes.fromhex(digits[:even].decode()) + digits[even:]
+
+
+def fits_band(text: bytes, ratio: float, packer: zstandard.ZstdCompressor, bands: tuple[Band, ...]) -> bool:
+    """Whether a text that packs to ``ratio`` is within its band, also with its hex digits read as bytes."""
+    if not in_band(ratio, len(text), bands):
+        return False
+    spelled = _HEX_RUN.sub(_spelled, text)
+    return spelled == text or in_band(len(packer.compress(spelled)) / len(spelled), len(text), bands)
+
+
 def compression(text: bytes, packer: zstandard.ZstdCompressor, bands: tuple[Band, ...],
                 chunk_bytes: int) -> tuple[float | None, float]:
     """The ratio of the whole text (null if empty) and the share of its full chunks outside their band."""
     if not text:
         return None, 0.0
     chunks = [text[i : i + chunk_bytes] for i in range(0, len(text) - chunk_bytes + 1, chunk_bytes)]
-    bad = sum(not in_band(len(packer.compress(c)) / len(c), len(c), bands) for c in chunks)
+    bad = sum(not fits_band(c, len(packer.compress(c)) / len(c), packer, bands) for c in chunks)
     return len(packer.compress(text)) / len(text), bad / max(1, len(chunks))
 
 
@@ -101,7 +124,7 @@ def measure(df: DataFrame, text_col: str = "text", bands: tuple[Band, ...] = BAN
             for i, t in enumerate(run):
                 own = words[bounds[i] : bounds[i + 1]]
                 ratio, bad = compression(t, packer, bands, chunk_bytes)
-                fits = ratio is None or in_band(ratio, len(t), bands) and bad <= max_bad_chunks
+                fits = ratio is None or bad <= max_bad_chunks and fits_band(t, ratio, packer, bands)
                 rows.append((len(own), chars[i], symbols[i], repeated_lines(t), repeated_words(own), ratio, bad, fits))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 

@@ -1,6 +1,7 @@
 """Small hand-made rows against brute-force versions, round trips and held-out accuracy. All texts are made up."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -79,6 +80,16 @@ def test_quality_rules(spark):
     assert [tuple(r) for r in quality_rules.keep_good(df).collect()] == [(3, prose, "s", "q")]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters + string.digits + "+/", string.hexdigits[:16]])
+def test_short_encoded_texts_go(spark, letters):
+    """Random strings, made up for the test, in words of 8 to 30 characters."""
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(8, 30))) for _ in range(size // 8))[:size]
+             for size in (200, 600, 1500) for _ in range(20)]
+    rows = quality_rules.judge(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert not any(r.quality.in_band for r in rows)
+
+
 def test_shards(spark):
     df = spark.range(20000).withColumn("slot", F.lit("old")).unionByName(spark.sql("select cast(null as bigint) id, 'old' slot"))
     placed = sharding.number_slots(sharding.assign_shards(df, "id", [1, 1, 2], [1]), "id").toPandas()
