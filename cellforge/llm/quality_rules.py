@@ -97,12 +97,15 @@ def fits_band(text: bytes, ratio: float, packer: zstandard.ZstdCompressor, bands
 
 def compression(text: bytes, packer: zstandard.ZstdCompressor, bands: tuple[Band, ...],
                 chunk_bytes: int) -> tuple[float | None, float]:
-    """The ratio of the whole text (null if empty) and the share of its full chunks outside their band."""
+    """The ratio of the whole text (null if empty) and the share of its bytes in chunks outside their band.
+
+    The last chunk may be shorter than the others and is judged by the band of its own length.
+    """
     if not text:
         return None, 0.0
-    chunks = [text[i : i + chunk_bytes] for i in range(0, len(text) - chunk_bytes + 1, chunk_bytes)]
-    bad = sum(not fits_band(c, len(packer.compress(c)) / len(c), packer, bands) for c in chunks)
-    return len(packer.compress(text)) / len(text), bad / max(1, len(chunks))
+    chunks = (text[i : i + chunk_bytes] for i in range(0, len(text), chunk_bytes))
+    bad = sum(len(c) for c in chunks if not fits_band(c, len(packer.compress(c)) / len(c), packer, bands))
+    return len(packer.compress(text)) / len(text), bad / len(text)
 
 
 def measure(df: DataFrame, text_col: str = "text", bands: tuple[Band, ...] = BANDS, chunk_bytes: int = CHUNK_BYTES,

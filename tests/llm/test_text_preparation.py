@@ -90,6 +90,17 @@ def test_short_encoded_texts_go(spark, letters):
     assert not any(r.quality.in_band for r in rows)
 
 
+def test_last_chunk_counts(spark):
+    """4,096 bytes of prose, then random base64 made up for the test: two thirds of the text are junk."""
+    rng = random.Random(7)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3], k=rng.randint(2, 7))) for _ in range(1000))
+    junk = " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(8, 30))) for _ in range(1000))
+    texts = [prose[:4096] + junk[:8191], prose[:4096] + junk[:3000]]
+    rows = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).sort("id").collect()
+    assert [r.quality.bad_chunk_share for r in rows] == [8191 / 12287, 3000 / 7096]
+    assert [r.quality.in_band for r in rows] == [False, True]
+
+
 def test_shards(spark):
     df = spark.range(20000).withColumn("slot", F.lit("old")).unionByName(spark.sql("select cast(null as bigint) id, 'old' slot"))
     placed = sharding.number_slots(sharding.assign_shards(df, "id", [1, 1, 2], [1]), "id").toPandas()
