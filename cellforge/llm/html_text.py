@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,8 @@ LABELLED_PAGES = """
 _DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)",
                       re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>""")
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 #: Tags that end a block of text where they begin or end.
 BLOCK_TAGS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form
@@ -49,31 +50,66 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body dd details dialo
 #: Those whose end tags are often left out; what they say about their place holds for one block only.
 SHORT_TAGS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 tr option hr".split())
 OTHER_TAGS = frozenset("aside dialog footer form head nav".split())
-#: Words in class, id or role that mark a part of the page as something other than its article.
+#: Names in class, id or role that mark a part of the page as something other than its article.
 OTHER_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo
     cookie cookies copyright discussion disqus footer form login masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored
     subscribe subscription teaser toolbar widget""".split())
 
 
-def _place(tag: str, attributes: str, around: int) -> int:
-    """What an element says of its content: 1 article, -1 something else, otherwise as ``around`` it."""
-    if attributes:
-        names = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if names & OTHER_NAMES or _HIDDEN.search(attributes):
-            return -1
-        if "header" in names and around != 1:
-            return -1
-    if tag in OTHER_TAGS or tag == "header" and around != 1:
-        return -1
-    return 1 if tag in ("article", "main") and around != -1 else around
+#: Words that may stand beside those in a compound name, as in site-footer. Others change its meaning, as in has-sidebar.
+PART_NAMES = frozenset("""area bar block body bottom box button buttons container global group inner item items link links list main
+    posts primary secondary section site slot text top unit wrap wrapper""".split())
+#: Marks around a part that no article inside it can undo.
+FIRM = 1 << 20
+
+
+class Place(NamedTuple):
+    """Where a block stands: ``kind`` is 1 in an article, -1 in something else, otherwise 0; ``marks`` counts the
+    elements around it that only their class or id marks as something else."""
+
+    kind: int = 0
+    marks: int = 0
+
+
+def _names_other(value: str) -> bool:
+    """Whether one of the names in a class, id or role stands for something other than an article."""
+    for name in value.lower().split():
+        parts = {w for w in re.split(r"[^a-z]+", name) if w}
+        if parts & OTHER_NAMES and parts <= OTHER_NAMES | PART_NAMES:
+            return True
+    return False
+
+
+def _place(tag: str, attributes: str, around: Place) -> Place:
+    """The place of an element's content, by what it says of itself and the place ``around`` it."""
+    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+    if (tag in OTHER_TAGS or tag == "header" and around.kind != 1 or "hidden" in given or _names_other(given.get("role", ""))
+            or given.get("aria-hidden", "").strip().lower() == "true" or _NO_DISPLAY.search(given.get("style", ""))):
+        return Place(-1, FIRM)
+    names = f"{given.get('class', '')} {given.get('id', '')}"
+    if _names_other(names) or around.kind != 1 and "header" in re.split(r"[^a-z]+", names.lower()):
+        return Place(-1, around.marks + 1)
+    return Place(1, around.marks) if tag in ("article", "main") and around.marks < FIRM else around
+
+
+def _settle(found: list[tuple[str, int, int, Place]]) -> list[tuple[str, int, int, int]]:
+    """Blocks with their kind of place, once it is known which articles are the page's own.
+
+    A class can mark a wrapper of the whole page, or a list of comments that are articles themselves. So the
+    articles with the fewest marks around them count, and marked ones only if they outweigh the unmarked text.
+    """
+    fewest = min((place.marks for *_, place in found if place.kind == 1), default=0)
+    if fewest and (sum(n for _, n, _, place in found if place == (1, fewest)) < sum(n for _, n, _, place in found if not place.kind)):
+        fewest = 0
+    return [(text, n, linked, -1 if place.kind == 1 and place.marks > fewest else place.kind) for text, n, linked, place in found]
 
 
 def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text, words, words in links and place of each block with text, in page order."""
     page = _DROPPED.sub(" ", page)
     found, text, linked = [], [], 0
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, Place]] = []
     in_link, once, last = False, None, 0
 
     def end_block() -> None:
@@ -81,7 +117,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                place = once if once is not None else open_tags[-1][1] if open_tags else 0
+                place = once if once is not None else open_tags[-1][1] if open_tags else Place()
                 found.append((joined, joined.count(" ") + 1, linked, place))
             text, linked = [], 0
 
@@ -102,7 +138,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         elif tag in BLOCK_TAGS:
             end_block()
             once = None
-            around = open_tags[-1][1] if open_tags else 0
+            around = open_tags[-1][1] if open_tags else Place()
             if tag in SHORT_TAGS:
                 once = None if m[1] else _place(tag, m[3], around)
             elif not m[1]:
@@ -112,7 +148,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
                     pass
     add(page[last:])
     end_block()
-    return found
+    return _settle(found)
 
 
 def _features(page_blocks: list[tuple[int, int, int]]) -> np.ndarray:

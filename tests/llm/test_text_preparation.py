@@ -150,6 +150,15 @@ def test_main_text(spark):
     assert rows[1].text == "" and rows[1].n_chars == 0
 
 
+@pytest.mark.parametrize("wrapper", ['class="overflow-hidden"', 'aria-hidden="false"', 'class="content has-sidebar"', "class=no-sidebar",
+                                     'class="page sidebar"', 'id="search"'])
+def test_wrappers_keep_their_article(wrapper):
+    page = f"""<body><div {wrapper}><div class="site-footer">Imprint</div><article><p>The text of the page</p></article>
+        <div class="comments"><article>I read it twice</article></div></div><div hidden><article>Not shown</article></div>"""
+    assert [(text, place) for text, _, _, place in html_text.blocks(page)] == [
+        ("Imprint", -1), ("The text of the page", 1), ("I read it twice", -1), ("Not shown", -1)]
+
+
 def test_secrets(spark):
     findings = secret_scan.example_findings()
     forest = secret_scan.train_forest(spark, findings[::2])
