@@ -38,7 +38,7 @@ LABELLED_PAGES = """
 0 25 0 1
 """
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|iframe|textarea)(?![\w:-])[^>]*>.*?(?:</\1\s*>|\Z)",
                       re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>""")
 _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
@@ -47,6 +47,10 @@ _NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 #: Tags that end a block of text where they begin or end.
 BLOCK_TAGS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol option p pre section summary table tbody tfoot thead tr ul""".split())
+#: Icons and controls go up to their end tag. Where that is missing, they end at the next block tag, and a self-closed icon at once.
+_CONTROLS = re.compile(r"""<svg(?![\w:-])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>|<(svg|select|button)(?![\w:-])(?:[^>"']|"[^"]*"|'[^']*')*+>
+    (?:[^<]*+(?:<(?!/?\1(?![\w:-]))[^<]*+)*+</\1\s*>|[^<]*+(?:<(?!/?(?:\1|%s)(?![\w:-]))[^<]*+)*+)"""
+                       % "|".join(sorted(BLOCK_TAGS - {"option", "hr"})), re.I | re.X)
 #: Those whose end tags are often left out; what they say about their place holds for one block only.
 SHORT_TAGS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 tr option hr".split())
 OTHER_TAGS = frozenset("aside dialog footer form head nav".split())
@@ -107,7 +111,7 @@ def _settle(found: list[tuple[str, int, int, Place]]) -> list[tuple[str, int, in
 
 def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text, words, words in links and place of each block with text, in page order."""
-    page = _DROPPED.sub(" ", page)
+    page = _CONTROLS.sub(" ", _DROPPED.sub(" ", page))
     found, text, linked = [], [], 0
     open_tags: list[tuple[str, Place]] = []
     in_link, once, last = False, None, 0

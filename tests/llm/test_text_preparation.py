@@ -159,6 +159,13 @@ def test_wrappers_keep_their_article(wrapper):
         ("Imprint", -1), ("The text of the page", 1), ("I read it twice", -1), ("Not shown", -1)]
 
 
+@pytest.mark.parametrize("control", ['<svg class="icon" viewBox="0 0 9 9"/>', "<button>Menu", "<select><option>One<option>Two", "<svg><path d=''>",
+                                     "<button><div>Menu</div></button>", "<svg><text>Menu</text></svg>"])
+def test_controls_without_end_tag_keep_the_article(control):
+    page = f"<body>{control}<article><p>The text <svg/>of the page</p><button>Share</button><svg><title>x</title></svg></article></body>"
+    assert [b[0] for b in html_text.blocks(page)] == ["The text of the page"]
+
+
 def test_secrets(spark):
     findings = secret_scan.example_findings()
     forest = secret_scan.train_forest(spark, findings[::2])
