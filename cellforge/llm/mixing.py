@@ -126,6 +126,20 @@ def draw(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, text_col: str = "text", **target) -> DataFrame:
-    """``docs`` mixed to the weights of ``source_weights(**target)``, with ``tokens, epoch, place`` added."""
-    counted = docs.withColumn("tokens", count_tokens(F.col(f"`{text_col}`")))
-    return draw(counted, source_weights(counted.select("source", "tokens"), **target))
+    """``docs`` mixed to the weights of ``source_weights(**target)``, with ``tokens, epoch, place`` added.
+
+    Columns of ``docs`` with one of these names are replaced; all others pass through, whatever they are called.
+    """
+    drawn = _drawn(docs, text_col, target)
+    return drawn.select(*(f"document.`{c}`" for c in docs.columns if c not in ("tokens", "epoch", "place")), "tokens", "epoch", "place")
+
+
+def mix_in_order(docs: DataFrame, text_col: str = "text", **target) -> DataFrame:
+    """The rows of ``mix`` in the order in which to train on them, with the columns of ``docs`` only."""
+    return _drawn(docs, text_col, target).orderBy("epoch", "place").select("document.*")
+
+
+def _drawn(docs: DataFrame, text_col: str, target: dict) -> DataFrame:
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "doc_id", "source",
+                         count_tokens(F.col(f"`{text_col}`")).alias("tokens"))
+    return draw(packed, source_weights(packed.select("source", "tokens"), **target))

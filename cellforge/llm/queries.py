@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import (html_text, mixing, near_duplicates, quality_rules, secret_scan, sharding, unigram_tokenizer,
-                           vector_search)
+from cellforge.llm import (benchmark_overlap, html_text, mixing, near_duplicates, quality_rules, secret_scan, sharding,
+                           token_alignment, unigram_tokenizer, vector_search)
 
 SHARDS = 16
 
@@ -63,3 +63,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     decoded = unigram_tokenizer.decode_texts(encoded, vocabulary)
     return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
                           F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    n_hit = benchmark_overlap.hit_words()
+    ids = F.col("overlap.item_ids")
+    return benchmark_overlap.find_overlaps(docs, _table(spark, folder, "benchmark")).select(
+        "doc_id", "overlap.n_words", n_hit.alias("n_hit"), F.size(ids).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        "overlap.longest")
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies fall together in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_alignment.align_documents(docs, token_alignment.TokenizerPair.load()).select("doc_id", "alignment.*")

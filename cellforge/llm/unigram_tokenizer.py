@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -100,10 +100,6 @@ class Pieces:
         """What each id stands for in a text."""
         return dict(zip(self.ids.tolist(), self.pieces)) | {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
 
-    @cached_property
-    def fingerprint(self) -> int:
-        return zlib.crc32(self.scores.tobytes(), zlib.crc32(b"\0".join(self.pieces)))
-
     @cached_property
     def apart(self) -> bool:
         """Whether no piece has a space after another character, so that no piece reaches across words."""
@@ -240,10 +236,6 @@ class Encoder:
         return self.ids[place], np.diff(total[bounds])
 
 
-#: The encoder of each vocabulary, kept by a Python worker from task to task.
-_encoders: dict[int, Encoder] = {}
-
-
 def decode(vocabulary: Pieces, token_ids: list[int]) -> str:
     """The text of encoded ids: pieces and bytes joined, without the leading space. Unknown ids count as nothing."""
     return b"".join(filter(None, map(vocabulary.texts.get, token_ids)))[1:].decode("utf-8", "replace")
@@ -252,21 +244,22 @@ def decode(vocabulary: Pieces, token_ids: list[int]) -> str:
 def load_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> Pieces:
     """A vocabulary from ``folder``, by default the one that TOKENIZER_DIR names; its trie is built once, here."""
     vocabulary = Pieces.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-    vocabulary.trie, vocabulary.cuts, vocabulary.texts, vocabulary.fingerprint  # kept with the object that goes to the tasks
+    vocabulary.trie, vocabulary.cuts, vocabulary.texts  # kept with the object that goes to the tasks
     return vocabulary
 
 
 def encode_texts(df: DataFrame, vocabulary: Pieces, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``; null and empty texts have none. All other columns pass through."""
     @F.arrow_udf("array<int>")
-    def encode(text: pa.Array) -> pa.Array:
-        encoder = _encoders.setdefault(vocabulary.fingerprint, Encoder(vocabulary))
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(text), TEXTS_AT_ONCE):
-            for _, run in runs([t or b"" for t in text.slice(start, TEXTS_AT_ONCE).to_pylist()]):
-                ids, sizes = encoder.encode(run)
-                parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids))
-        return pa.concat_arrays(parts)
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)  # goes with the task, as a worker may serve other work afterwards
+        for text in texts:
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for start in range(0, len(text), TEXTS_AT_ONCE):
+                for _, run in runs([t or b"" for t in text.slice(start, TEXTS_AT_ONCE).to_pylist()]):
+                    ids, sizes = encoder.encode(run)
+                    parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids))
+            yield pa.concat_arrays(parts)
 
     # Spark would otherwise repeat the encoding in every expression that reads the ids, such as their decoding.
     return df.withColumn("token_ids", encode.asNondeterministic()(F.col(f"`{text_col}`").cast("binary")))
