@@ -31,7 +31,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of small sources come more than once and some of large sources not at all, to meet the weights."""
-    return mixing.mix(docs).select(*docs.columns)
+    return mixing.mix_in_order(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
