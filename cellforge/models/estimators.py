@@ -1,8 +1,7 @@
 """Model types, their default parameters and the pipelines that fit them.
 
 Every model is a Spark ML ``Pipeline``: non-tree models start with a
-population scaler fitted on training rows only, then the features are
-assembled and the regressor is fitted. The fitted pipeline travels with its
+population scaler fitted on training rows only, then the regressor is fitted. The fitted pipeline travels with its
 feature names, target and type as one bundle.
 """
 
@@ -14,10 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellforge.models.histogram_trees import MAX_DEPTH, HistogramTrees, TreeFit
 from cellforge.models.kernel_svr import KernelSVR
 from cellforge.models.recurrent import RecurrentRegressor
 from cellforge.models.scaling import PopulationScaler
@@ -36,10 +36,6 @@ DEFAULTS = {
     "LSTM": {"units": 64, "epochs": 50, "batch_size": 32},
     "Linear": {},
 }
-MAX_TREE_DEPTH = 30
-# Bytes of split statistics a forest task may hold per pass; bounding it keeps
-# deep forests within executor memory at the cost of more passes.
-FOREST_MEMORY_MB = 32
 
 
 def canonical_algorithm(name: str | None) -> str | None:
@@ -56,30 +52,32 @@ def check_params(model_type: str, params: dict | None) -> dict:
     if unknown:
         raise ValueError(f"unknown parameters for {model_type}: {unknown}")
     merged = {**DEFAULTS[model_type], **params}
-    if merged.get("min_samples_split", 2) != 2:
-        raise ValueError("min_samples_split other than 2 is not supported; use min_samples_leaf")
-    if (merged.get("max_depth") or 0) > MAX_TREE_DEPTH:
-        raise ValueError(f"max_depth may be at most {MAX_TREE_DEPTH}")
+    if (merged.get("max_depth") or 0) > MAX_DEPTH:
+        raise ValueError(f"max_depth may be at most {MAX_DEPTH}")
     return merged
 
 
+def tree_fit(model_type: str, params: dict | None, seed: int = 42, **parts) -> TreeFit:
+    """What to grow for a tree model's parameters. A depth of None is ``MAX_DEPTH``.
+
+    A tree limited to n leaves is never deeper than one with n leaves of equal depth.
+    """
+    p = check_params(model_type, params)
+    depth = MAX_DEPTH if p["max_depth"] is None else int(p["max_depth"])
+    if model_type == "RandomForest":
+        return TreeFit(int(p["n_estimators"]), depth=depth, min_leaf=int(p["min_samples_leaf"]), min_split=int(p["min_samples_split"]),
+                       forest=True, seed=seed, **parts)
+    leaves = int(p["num_leaves"]) if model_type == "LightGBM" else None
+    if leaves is not None:
+        depth = min(depth, max(1, math.ceil(math.log2(leaves))))
+    return TreeFit(int(p["n_estimators"]), float(p["learning_rate"]), depth, leaves, float(p["subsample"]), seed=seed, **parts)
+
+
 def regressor(model_type: str, params: dict | None, features: list[str], label: str = "label",
               prediction: str = "prediction", seed: int = 42):
     p = check_params(model_type, params)
-    if model_type in ("XGBoost", "LightGBM"):
-        depth = int(p["max_depth"]) if p["max_depth"] is not None else MAX_TREE_DEPTH
-        if model_type == "LightGBM":
-            depth = min(depth, max(1, math.floor(math.log2(int(p["num_leaves"])))))
-        return GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                            maxIter=int(p["n_estimators"]), stepSize=float(p["learning_rate"]),
-                            maxDepth=min(depth, MAX_TREE_DEPTH), subsamplingRate=float(p["subsample"]),
-                            lossType="squared", seed=seed)
-    if model_type == "RandomForest":
-        depth = int(p["max_depth"]) if p["max_depth"] is not None else MAX_TREE_DEPTH
-        return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                                     numTrees=int(p["n_estimators"]), maxDepth=min(depth, MAX_TREE_DEPTH),
-                                     minInstancesPerNode=int(p["min_samples_leaf"]), featureSubsetStrategy="all",
-                                     maxMemoryInMB=FOREST_MEMORY_MB, seed=seed)
+    if model_type in TREE_TYPES:
+        return HistogramTrees(tree_fit(model_type, params, seed), features, label, prediction)
     if model_type == "SVR":
         return KernelSVR(featuresCols=features, labelCol=label, predictionCol=prediction, kernel=p["kernel"],
                          C=float(p["C"]), epsilon=float(p["epsilon"]), gamma=float(p["gamma"]), landmarkCount=int(p["landmarks"]), seed=seed)
@@ -97,7 +95,7 @@ def pipeline(model_type: str, features: list[str], params: dict | None = None, l
     stages = []
     if model_type not in TREE_TYPES:
         stages.append(PopulationScaler(inputCols=features))
-    if model_type not in ("SVR", "LSTM"):
+    if model_type == "Linear":
         stages.append(VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"))
     stages.append(regressor(model_type, params, features, label, prediction, seed))
     return Pipeline(stages=stages)

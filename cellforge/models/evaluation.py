@@ -1,9 +1,9 @@
 """Metrics, cross-validation, tuning, learning curves and model comparison.
 
-Metrics are one aggregate over scored rows. Fits that do not depend on each
-other (folds, grid points, ensemble bases) are submitted from a small thread
-pool so their Spark jobs run concurrently, as ``CrossValidator.parallelism``
-does; only parameters and metrics reach the driver.
+Metrics are one aggregate over scored rows. Tree models of all folds and grid points grow
+together on rows that are binned once; the bins' limits come from the features of all given rows, held-out ones
+included. Other fits that do not depend on each other are submitted from a small thread pool so their Spark jobs
+run concurrently. Only parameters, metrics and trees reach the driver.
 """
 
 from __future__ import annotations
@@ -12,23 +12,33 @@ import itertools
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellforge.models import design, estimators
+from cellforge.models import design, estimators, histogram_trees
 from cellforge.models.design import FEATURES, LABEL
 
 DEFAULT_MODEL = "XGBoost"
 PARALLELISM = 8
 
-# Search grid of the boosted-tree model, in listing order.
+# Search grids in listing order.
 BOOSTED_GRID = {
     "n_estimators": [50, 100, 200],
     "learning_rate": [0.01, 0.1, 0.2],
     "max_depth": [3, 6, 9],
     "subsample": [0.8, 0.9, 1.0],
 }
+GRIDS = {
+    "SVR": {"kernel": ["rbf", "linear", "poly"], "C": [0.1, 1.0, 10.0, 100.0], "epsilon": [0.01, 0.1, 0.2]},
+    "RandomForest": {"n_estimators": [50, 100, 200], "max_depth": [5, 10, 15, None], "min_samples_split": [2, 5, 10],
+                     "min_samples_leaf": [1, 2, 4]},
+    "XGBoost": BOOSTED_GRID,
+    "LightGBM": {**{k: BOOSTED_GRID[k] for k in ("n_estimators", "learning_rate", "max_depth")}, "num_leaves": [31, 50, 100]},
+}
+# Scores by which models are compared: the best is the highest, of errors the lowest.
+HIGHER_IS_BETTER = {"r2": True, "mse": False}
 
 
 def parallel_map(fn, items, parallelism: int = PARALLELISM):
@@ -88,20 +98,37 @@ def train_and_score(design_rows: DataFrame, model_type: str = DEFAULT_MODEL, par
     return bundle, scored
 
 
-def cross_validate(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
-                   features=FEATURES, folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM) -> DataFrame:
-    """Per-fold R² on held-out rows with the mean and population deviation over folds."""
+def fold_scores(rows: DataFrame, model_type: str, points: list[dict | None], features=FEATURES, folds: int = 5,
+                seed: int = 42, parallelism: int = PARALLELISM) -> list[tuple[int, int, histogram_trees.Score]]:
+    """Point number, fold and score on the held-out fold, for every parameter set and fold.
+
+    Tree models that differ only in their number of trees are grown once, to the largest, and scored along the way.
+    """
     d = rows.withColumn("_fold", design.fold_column(folds, seed))
+    if model_type not in estimators.TREE_TYPES:
+        def one(task):
+            i, k = task
+            b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), points[i], seed=seed)
+            m = regression_metrics(b.predict(d.where(F.col("_fold") == k))).first()
+            return i, k, histogram_trees.Score(int(m["n"]), m["mse"], m["r2"])
+
+        return parallel_map(one, itertools.product(range(len(points)), range(folds)), parallelism)
+    groups: dict[histogram_trees.TreeFit, dict[int, int]] = {}
+    for i, p in enumerate(points):
+        own = estimators.tree_fit(model_type, p, seed)
+        groups.setdefault(replace(own, rounds=0), {})[i] = own.rounds
+    fits = [(sizes, replace(own, rounds=max(sizes.values()), holdout=k, scored_after=tuple(sorted(set(sizes.values())))))
+            for own, sizes in groups.items() for k in range(folds)]
+    binned = histogram_trees.bin_rows(d, list(features), LABEL, "_fold")
+    found = histogram_trees.fit_many(binned, [f for _, f in fits], keep_trees=False)
+    return [(i, f.holdout, scores[n, "held"]) for (sizes, f), (_, scores) in zip(fits, found) for i, n in sizes.items()]
 
-    def one(k):
-        b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), params, seed=seed)
-        held = b.predict(d.where(F.col("_fold") == k))
-        m = regression_metrics(held).first()
-        return (k, int(m["n"]), m["r2"])
 
-    res = parallel_map(one, range(folds), parallelism)
-    spark = rows.sparkSession
-    out = spark.createDataFrame(res, "fold int, rows bigint, r2 double")
+def cross_validate(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
+                   features=FEATURES, folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM) -> DataFrame:
+    """Per-fold R² on held-out rows with the mean and population deviation over folds."""
+    res = [(k, s.n, s.r2) for _, k, s in fold_scores(rows, model_type, [params], features, folds, seed, parallelism)]
+    out = rows.sparkSession.createDataFrame(res, "fold int, rows bigint, r2 double")
     return out.crossJoin(out.agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2")))
 
 
@@ -117,67 +144,26 @@ def sample_points(n_iter: int, seed: int = 42, grid: dict = BOOSTED_GRID) -> lis
     return [pts[i] for i in idx]
 
 
-def _boosted_scores(d: DataFrame, points: list[dict], features, folds: int, seed: int, parallelism: int):
-    """Held-out R² of boosted-tree points, one fit per point group and fold.
-
-    Points that differ only in ``n_estimators`` share one fit with the largest
-    count: ``evaluateEachIteration`` gives the held-out squared error after
-    every round, so each smaller count is read off the same model's first
-    rounds.
-    """
-    groups: dict[tuple, list[int]] = {}
-    for i, p in enumerate(points):
-        key = tuple(sorted((k, v) for k, v in p.items() if k != "n_estimators"))
-        groups.setdefault(key, []).append(i)
-    tasks = [(key, k) for key in groups for k in range(folds)]
-
-    def one(task):
-        key, k = task
-        members = groups[key]
-        rounds = max(int(points[i]["n_estimators"]) for i in members)
-        params = {**dict(key), "n_estimators": rounds}
-        b = estimators.fit(d.where(F.col("_fold") != k), DEFAULT_MODEL, list(features), params, seed=seed)
-        held = d.where(F.col("_fold") == k)
-        assembled = b.model.stages[0].transform(held)
-        errors = b.regressor_stage().evaluateEachIteration(assembled, "squared")
-        var = held.agg(F.var_pop(LABEL)).first()[0]
-        out = []
-        for i in members:
-            mse = errors[int(points[i]["n_estimators"]) - 1]
-            out.append((i, k, (1.0 - mse / var) if var else None))
-        return out
-
-    return [row for part in parallel_map(one, tasks, parallelism) for row in part]
-
-
 def search(train_rows: DataFrame, points: list[dict], model_type: str = DEFAULT_MODEL, features=FEATURES,
-           folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM):
-    """Cross-validated R² of every point on training rows; returns (results DataFrame, best point)."""
-    d = train_rows.withColumn("_fold", design.fold_column(folds, seed))
-    if model_type == DEFAULT_MODEL:
-        scores = _boosted_scores(d, points, features, folds, seed, parallelism)
-    else:
-        tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
+           folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM, score: str = "r2"):
+    """Cross-validated score of every point on training rows; returns (results DataFrame, best point).
 
-        def one(task):
-            i, k = task
-            b = estimators.fit(d.where(F.col("_fold") != k), model_type, list(features), points[i], seed=seed)
-            return i, k, r2_value(b.predict(d.where(F.col("_fold") == k)))
-
-        scores = parallel_map(one, tasks, parallelism)
+    The results have the points' parameters, mean and population deviation of ``score`` (``r2`` or ``mse``) over the folds,
+    and the rank, ties to the earlier point.
+    """
+    if score not in HIGHER_IS_BETTER:
+        raise ValueError(f"unknown score {score!r}; choose one of {sorted(HIGHER_IS_BETTER)}")
     spark = train_rows.sparkSession
-    rows = [(i, k, float(r) if r is not None else None) for i, k, r in scores]
-    long = spark.createDataFrame(rows, "point int, fold int, r2 double")
-    per = long.groupBy("point").agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2"))
-    pts = spark.createDataFrame([(i, int(p["n_estimators"]), float(p["learning_rate"]), int(p["max_depth"]),
-                                  float(p["subsample"])) for i, p in enumerate(points)],
-                                "point int, n_estimators int, learning_rate double, max_depth int, subsample double")
-    ranked = (pts.join(per, "point")
-              .withColumn("rank", F.row_number().over(
-                  Window.orderBy(F.desc_nulls_last("mean_r2"), F.asc("point"))).cast("int")))
-    best_row = ranked.where("rank = 1").first()
-    best = points[best_row["point"]]
-    return ranked.drop("point"), best
+    scores = fold_scores(train_rows, model_type, points, features, folds, seed, parallelism)
+    long = spark.createDataFrame([(i, getattr(s, score)) for i, _, s in scores], "point int, score double")
+    per = long.groupBy("point").agg(F.avg("score").alias(f"mean_{score}"), F.stddev_pop("score").alias(f"std_{score}"))
+    kinds = {int: "int", float: "double", str: "string"}
+    schema = ", ".join(f"{name} {kinds[type(next(p[name] for p in points if p[name] is not None))]}" for name in points[0])
+    pts = spark.createDataFrame([(i, *p.values()) for i, p in enumerate(points)], f"point int, {schema}")
+    order = F.desc_nulls_last if HIGHER_IS_BETTER[score] else F.asc_nulls_last
+    ranked = pts.join(per, "point").withColumn("rank", F.row_number().over(
+        Window.orderBy(order(f"mean_{score}"), F.asc("point"))).cast("int"))
+    return ranked.drop("point"), points[ranked.where("rank = 1").first()["point"]]
 
 
 def tune(train_rows: DataFrame, method: str = "grid", n_iter: int = 50, seed: int = 42, **kw):
@@ -200,24 +186,15 @@ def tune(train_rows: DataFrame, method: str = "grid", n_iter: int = 50, seed: in
 
 
 def learning_curve(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
-                   features=FEATURES, folds: int = 5, seed: int = 42, parallelism: int = PARALLELISM) -> DataFrame:
-    """Training and validation R² at training shares 0.1 .. 1.0 with nested subsets per fold."""
-    fractions = [round(0.1 * i, 1) for i in range(1, 11)]
+                   features=FEATURES, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Training and validation R² of a tree model at training shares 0.1 .. 1.0 with nested subsets per fold."""
     d = (rows.withColumn("_fold", design.fold_column(folds, seed))
          .withColumn("_u", design.unit_hash(F.col("cell_id"), F.col("cycle"), F.lit(str(seed)), F.lit("subset"))))
-    tasks = [(f, k) for f in fractions for k in range(folds)]
-
-    def one(task):
-        f, k = task
-        sub = d.where((F.col("_fold") != k) & (F.col("_u") < f))
-        b = estimators.fit(sub, model_type, list(features), params, seed=seed)
-        tr = regression_metrics(b.predict(sub)).first()
-        va = r2_value(b.predict(d.where(F.col("_fold") == k)))
-        return f, k, int(tr["n"]), tr["r2"], va
-
-    res = parallel_map(one, tasks, parallelism)
-    spark = rows.sparkSession
-    long = spark.createDataFrame(res, "fraction double, fold int, n bigint, tr double, va double")
+    full = estimators.tree_fit(model_type, params, seed)
+    fits = [replace(full, holdout=k, share=round(0.1 * i, 1), scored_after=(full.rounds,)) for i in range(1, 11) for k in range(folds)]
+    found = histogram_trees.fit_many(histogram_trees.bin_rows(d, list(features), LABEL, "_fold", "_u"), fits, keep_trees=False)
+    res = [(f.share, s[full.rounds, "fitted"].n, s[full.rounds, "fitted"].r2, s[full.rounds, "held"].r2) for f, (_, s) in zip(fits, found)]
+    long = rows.sparkSession.createDataFrame(res, "fraction double, n bigint, tr double, va double")
     return long.groupBy("fraction").agg(
         F.avg("n").alias("train_rows"), F.avg("tr").alias("train_r2_mean"), F.stddev_pop("tr").alias("train_r2_std"),
         F.avg("va").alias("valid_r2_mean"), F.stddev_pop("va").alias("valid_r2_std"))

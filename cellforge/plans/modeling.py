@@ -136,6 +136,8 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     d = _design(spark, folder)
     bundle, scored = evaluation.train_and_score(d)
     s = design.with_split(d)
+    ranked, best = evaluation.search(s.where("is_train").drop("is_train"), evaluation.grid_points())
+    best_score = ranked.where("rank = 1").first()["mean_r2"]
     counts = s.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
     try:
         cv = evaluation.cross_validate(d).agg(F.first("mean_r2").alias("cv_mean"), F.first("std_r2").alias("cv_std"))
@@ -146,7 +148,7 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     return (m.crossJoin(counts).crossJoin(cv)
             .select(F.lit("boosted_trees").alias("model_type"), F.lit(len(bundle.features)).alias("n_features"),
                     "n_train", "n_test", "mse", "rmse", "mae", "r2", "mape",
-                    F.lit(None).cast("string").alias("best_params"), F.lit(None).cast("double").alias("best_score"),
+                    F.lit(evaluation.params_json(best)).alias("best_params"), F.lit(best_score).cast("double").alias("best_score"),
                     "cv_mean", "cv_std"))
 
 

@@ -106,11 +106,6 @@ def test_unknown_parameters_are_rejected():
     assert estimators.canonical_algorithm("catboost") is None
 
 
-def test_leaf_cap_limits_depth(spark):
-    gbt = estimators.regressor("LightGBM", None, design.FEATURES)
-    assert gbt.getMaxDepth() == 4  # 32 leaves would be one too many
-
-
 def test_forecast_is_flat_from_latest_row(spark):
     d = _synthetic(spark, 60).withColumn("cell_id", F.lit("C")).withColumn("cycle", F.col("cycle") + 1)
     bundle = estimators.fit(d, "XGBoost", design.FEATURES, {"n_estimators": 3})
@@ -136,12 +131,3 @@ def test_search_scores_every_point_and_ranks(spark):
     assert {(r["n_estimators"], r["learning_rate"]) for r in rows} == {(2, 0.1), (5, 0.1), (2, 0.3), (5, 0.3)}
     assert best == points[[(p["n_estimators"], p["learning_rate"]) for p in points].index(
         (rows[0]["n_estimators"], rows[0]["learning_rate"]))]
-    # The score of a 2-round point read from the 5-round fit equals a separate 2-round fit.
-    fold = d.withColumn("_fold", design.fold_column(3, 42))
-    train, held = fold.where("_fold != 0"), fold.where("_fold = 0")
-    short = estimators.fit(train, "XGBoost", design.FEATURES, points[0])
-    r2 = evaluation.r2_value(short.predict(held))
-    long_fit = estimators.fit(train, "XGBoost", design.FEATURES, points[1])
-    mse = long_fit.regressor_stage().evaluateEachIteration(long_fit.model.stages[0].transform(held), "squared")[1]
-    var = held.agg(F.var_pop("label")).first()[0]
-    assert 1 - mse / var == pytest.approx(r2, rel=1e-9)

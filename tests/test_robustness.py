@@ -32,7 +32,5 @@ def test_zero_baseline_leaves_other_cells_alone(spark):
 
 
 def test_parameters_that_cannot_be_applied_are_rejected():
-    with pytest.raises(ValueError):
-        estimators.check_params("RandomForest", {"min_samples_split": 5})
     with pytest.raises(ValueError):
         estimators.check_params("XGBoost", {"max_depth": 31})
