@@ -17,7 +17,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellforge.models import design, estimators, histogram_trees
+from cellforge.models import design, estimators, histogram_trees, kernel_svr
 from cellforge.models.design import FEATURES, LABEL
 
 DEFAULT_MODEL = "XGBoost"
@@ -37,6 +37,8 @@ GRIDS = {
     "XGBoost": BOOSTED_GRID,
     "LightGBM": {**{k: BOOSTED_GRID[k] for k in ("n_estimators", "learning_rate", "max_depth")}, "num_leaves": [31, 50, 100]},
 }
+MODEL_NAMES = {"SVR": "support_vector_regression", "RandomForest": "random_forest", "XGBoost": "boosted_trees",
+               "LightGBM": "leaf_limited_boosting"}
 # Scores by which models are compared: the best is the highest, of errors the lowest.
 HIGHER_IS_BETTER = {"r2": True, "mse": False}
 
@@ -105,6 +107,8 @@ def fold_scores(rows: DataFrame, model_type: str, points: list[dict | None], fea
     Tree models that differ only in their number of trees are grown once, to the largest, and scored along the way.
     """
     d = rows.withColumn("_fold", design.fold_column(folds, seed))
+    if model_type == "SVR" and all(p and set(p) == {"kernel", "C", "epsilon"} for p in points):
+        return kernel_svr.fold_scores(d, list(features), LABEL, "_fold", points, folds, seed=seed)
     if model_type not in estimators.TREE_TYPES:
         def one(task):
             i, k = task
@@ -185,6 +189,33 @@ def tune(train_rows: DataFrame, method: str = "grid", n_iter: int = 50, seed: in
     return search(train_rows, points, seed=seed, **kw)
 
 
+def tune_models(train_rows: DataFrame, test_rows: DataFrame, grids: dict = GRIDS, score: str = "r2", folds: int = 5, seed: int = 42):
+    """Search every model type's grid and refit each one's best point on all training rows.
+
+    Returns one row per type with its best point, score and test metrics, where ``chosen`` marks the best type, ties to the
+    first; the score of every grid point; and the chosen model.
+    """
+    spark, results, points_of, bundles = train_rows.sparkSession, [], [], []
+    for model_type, grid in grids.items():
+        points = grid_points(grid)
+        ranked, best = search(train_rows, points, model_type, folds=folds, seed=seed, score=score)
+        points_of.append(ranked.select(F.lit(MODEL_NAMES[model_type]).alias("model"), F.to_json(F.struct(*grid)).alias("params"),
+                                       f"mean_{score}", f"std_{score}", "rank"))
+        bundles.append(estimators.fit(train_rows, model_type, FEATURES, best, seed=seed))
+        m = regression_metrics(bundles[-1].predict(test_rows)).first()
+        results.append((MODEL_NAMES[model_type], len(points), params_json(best), ranked.where("rank = 1").first()[f"mean_{score}"],
+                        m["mse"], m["rmse"], m["mae"], m["r2"], m["mape"]))
+    sign = 1 if HIGHER_IS_BETTER[score] else -1
+    chosen = max(range(len(results)), key=lambda i: (float("-inf") if results[i][3] is None else sign * results[i][3], -i))
+    table = spark.createDataFrame([(*r, i == chosen) for i, r in enumerate(results)],
+                                  "model string, points bigint, best_params string, best_score double, mse double, rmse double, "
+                                  "mae double, r2 double, mape double, chosen boolean")
+    scores = points_of[0]
+    for more in points_of[1:]:
+        scores = scores.unionByName(more)
+    return table, scores, bundles[chosen]
+
+
 def learning_curve(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,
                    features=FEATURES, folds: int = 5, seed: int = 42) -> DataFrame:
     """Training and validation R² of a tree model at training shares 0.1 .. 1.0 with nested subsets per fold."""

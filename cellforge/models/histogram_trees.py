@@ -346,7 +346,7 @@ def fit_many(binned: Binned, fits: list[TreeFit], keep_trees: bool = True) -> li
         found = _fit_in_tasks(binned, fits, keep_trees)
     else:
         found = [f for i in range(0, len(fits), FITS_AT_ONCE) for f in _fit_together(binned, fits[i : i + FITS_AT_ONCE])]
-    return [(trees if keep_trees else [], _score(scores)) for trees, scores in found]
+    return [(trees if keep_trees else [], {(size, side): Score.of(*own) for size, side, *own in scores}) for trees, scores in found]
 
 
 @dataclass(frozen=True)
@@ -357,13 +357,11 @@ class Score:
     mse: float | None
     r2: float | None
 
-
-def _score(scores: list[tuple]) -> dict[tuple[int, str], Score]:
-    found = {}
-    for size, side, n, y, yy, err in scores:
+    @classmethod
+    def of(cls, n: int, y: float, yy: float, squared_error: float) -> Score:
+        """From the number of labels, their sum and sum of squares, and the squared error."""
         spread = yy - y * y / max(n, 1)
-        found[size, side] = Score(int(n), err / n if n else None, 1 - err / spread if spread > 1e-12 * yy else None)
-    return found
+        return cls(int(n), float(squared_error / n) if n else None, float(1 - squared_error / spread) if spread > 1e-12 * yy else None)
 
 
 def _fit_in_tasks(binned: Binned, fits: list[TreeFit], keep_trees: bool) -> list[tuple[list[Tree], list[tuple]]]:

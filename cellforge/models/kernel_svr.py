@@ -13,8 +13,12 @@ constant on rows inside the tube.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -23,6 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellforge.models.histogram_trees import Score
+from cellforge.session import work_path, write_and_read
+
 KERNELS = ("rbf", "linear", "poly", "sigmoid")
 
 
@@ -158,3 +165,92 @@ class KernelSVR(Estimator, _SVRParams, DefaultParamsReadable, DefaultParamsWrita
         cached.unpersist()
         model._set(weights=w.tolist())
         return model
+
+
+def _projection(landmarks: np.ndarray, kernel: str, gamma: float) -> np.ndarray:
+    """K_LL^(-1/2) with the default degree and offset; directions without weight are dropped."""
+    k = kernel_matrix(landmarks, landmarks, kernel, gamma, 3, 0.0)
+    values, vectors = np.linalg.eigh((k + k.T) / 2)
+    keep = values > 1e-10 * max(values.max(), 1e-300)
+    return vectors[:, keep] / np.sqrt(values[keep])
+
+
+def fold_scores(rows: DataFrame, features: list[str], label: str, fold_col: str, points: list[dict], folds: int,
+                landmark_count: int = 100, steps: int = 150, step_size: float = 0.05, seed: int = 42) -> list[tuple[int, int, Score]]:
+    """Point number, fold and held-out score of every parameter set (``kernel, C, epsilon``) and fold.
+
+    All models take their steps together, one Spark job for a step of all: those with the same kernel and
+    fold share landmarks and mapped rows and differ in their weights only. Features are scaled by the fold's training rows.
+    """
+    spark = rows.sparkSession
+    number = lambda c: F.col(c).cast("double").alias(c)
+    rows = write_and_read(rows.select(*map(number, features), number(label).alias("_y"), F.col(fold_col).alias("_k"),
+                                      F.xxhash64(F.lit(seed), *features, label).alias("_h")), work_path(spark, "svr-rows"))
+    sums = rows.groupBy("_k").agg(F.count("*").alias("n"), F.sum("_y").alias("_y"), *(F.sum(c).alias(c) for c in features),
+                                  *(F.sum(F.col(c) * F.col(c)).alias(f"{c}_2") for c in features)).toPandas().set_index("_k")
+    # Of each fold the rows with the least hashes: enough to draw the landmarks of every other fold's models.
+    drawn = [rows.where(F.col("_k") == k).orderBy("_h", *features).limit(landmark_count).toPandas() for k in range(folds)]
+    models, gamma = {}, 1.0 / len(features)
+    for k in range(folds):
+        own = sums.drop(index=k, errors="ignore").sum()
+        mean = own[features].to_numpy(float) / own["n"]
+        spread = np.sqrt(np.maximum(own[[f"{c}_2" for c in features]].to_numpy(float) / own["n"] - mean**2, 0))
+        spread[spread < 1e-12] = 1.0
+        marks = pd.concat([d for i, d in enumerate(drawn) if i != k]).nsmallest(landmark_count, "_h")[features].to_numpy(float)
+        for kernel in dict.fromkeys(p["kernel"] for p in points):
+            numbers = [i for i, p in enumerate(points) if p["kernel"] == kernel]
+            scaled = (marks - mean) / spread
+            projection = _projection(scaled, kernel, gamma)
+            weights = np.zeros((projection.shape[1] + 1, len(numbers)))
+            weights[-1] = own["_y"] / own["n"]
+            models[kernel, k] = {"numbers": numbers, "n": own["n"], "mean": mean, "spread": spread, "marks": scaled, "projection": projection,
+                                 "epsilon": np.array([points[i]["epsilon"] for i in numbers]), "C": np.array([points[i]["C"] for i in numbers]),
+                                 "weights": weights, "moments": [np.zeros_like(weights), np.zeros_like(weights)]}
+
+    fixed = spark.sparkContext.broadcast({key: {c: v for c, v in m.items() if c not in ("weights", "moments")} for key, m in models.items()})
+
+    def each_model(batches: Iterator[pa.RecordBatch], held: bool):
+        for batch in batches:
+            table = batch.to_pandas()
+            x, y, fold = table[features].to_numpy(float), table["_y"].to_numpy(float), table["_k"].to_numpy()
+            for (kernel, k), m in fixed.value.items():
+                use = (fold == k) == held
+                mapped = kernel_matrix((x[use] - m["mean"]) / m["spread"], m["marks"], kernel, gamma, 3, 0.0) @ m["projection"]
+                yield kernel, k, m, np.column_stack([mapped, np.ones(use.sum())]), y[use]
+
+    def summed(work) -> dict:
+        """Arrays of all tasks added up by model."""
+        def add(group: pa.Table) -> pa.Table:
+            total = sum(pickle.loads(v.as_py()) for v in group["value"])
+            return pa.table({"kernel": group["kernel"][:1], "fold": group["fold"][:1], "value": [pickle.dumps(total)]})
+
+        schema = "kernel string, fold bigint, value binary"
+        parts = rows.mapInArrow(work, schema).groupBy("kernel", "fold").applyInArrow(add, schema)
+        return {(r.kernel, r.fold): pickle.loads(r.value) for r in parts.collect()}
+
+    def row(kernel: str, k: int, value: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[kernel], [k], pa.array([pickle.dumps(value)])], ["kernel", "fold", "value"])
+
+    for step in range(1, steps + 1):
+        weights = {key: m["weights"] for key, m in models.items()}
+
+        def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for kernel, k, m, z, y in each_model(batches, held=False):
+                error = y[:, None] - z @ weights[kernel, k]
+                yield row(kernel, k, z.T @ np.where(np.abs(error) > m["epsilon"], -np.sign(error), 0.0))
+
+        for key, gradient in summed(gradients).items():
+            m = models[key]
+            gradient = gradient / m["n"]
+            gradient[:-1] += m["weights"][:-1] / (m["C"] * m["n"])
+            first, second = m["moments"] = [0.9 * m["moments"][0] + 0.1 * gradient, 0.999 * m["moments"][1] + 0.001 * gradient**2]
+            m["weights"] = m["weights"] - step_size * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+
+    weights = {key: m["weights"] for key, m in models.items()}
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kernel, k, _, z, y in each_model(batches, held=True):
+            yield row(kernel, k, np.array([len(y), y.sum(), (y * y).sum(), *((y[:, None] - z @ weights[kernel, k]) ** 2).sum(axis=0)]))
+
+    return [(i, k, Score.of(n, y, yy, e)) for (kernel, k), (n, y, yy, *err) in summed(errors).items()
+            for i, e in zip(models[kernel, k]["numbers"], err)]

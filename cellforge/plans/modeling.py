@@ -121,6 +121,14 @@ def random_search(spark: SparkSession, folder: str) -> DataFrame:
     return _search(spark, folder, evaluation.sample_points(50, 42))
 
 
+def tune_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Search all model types' grids; the score of every grid point and the chosen model are written alongside."""
+    table, scores, bundle = evaluation.tune_models(*_split(_design(spark, folder)))
+    scores.write.parquet(work_path(spark, "grid-scores"))
+    bundle.save(work_path(spark, "chosen-model"))
+    return table
+
+
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.learning_curve(_design(spark, folder))
 

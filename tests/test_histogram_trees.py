@@ -103,3 +103,15 @@ def test_rows_without_labels_are_no_training_rows(table):
         ht.bin_rows(table.withColumn("label", F.lit(None).cast("double")), ["a"], "label")
     constant = ht.HistogramTrees(ht.TreeFit(3), ["a"]).fit(table.withColumn("label", F.lit(2.0)))
     assert constant.transform(table).select("prediction").distinct().count() == 1
+
+
+def test_tuning_compares_model_types_and_joint_kernel_fits_learn(table, monkeypatch):
+    monkeypatch.setattr(evaluation, "FEATURES", ["a", "b", "c"])
+    d = table.fillna(0.0)
+    monkeypatch.setattr(evaluation.search, "__defaults__", ("XGBoost", ["a", "b", "c"], *evaluation.search.__defaults__[2:]))
+    grids = {"SVR": {"kernel": ["rbf", "linear"], "C": [0.01, 10.0], "epsilon": [0.05]}, "LightGBM": {"n_estimators": [5, 40], "num_leaves": [4, 31]}}
+    result, scores, bundle = evaluation.tune_models(d, d, grids, folds=2)
+    rows = {r.model: r for r in result.collect()}
+    assert [r.points for r in rows.values()] == [4, 4] and scores.count() == 8
+    assert rows["leaf_limited_boosting"].chosen and not rows["support_vector_regression"].chosen and bundle.model_type == "LightGBM"
+    assert rows["support_vector_regression"].best_score > 0.5 and '"kernel":"rbf"' in rows["support_vector_regression"].best_params

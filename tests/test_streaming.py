@@ -1,5 +1,8 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from cellforge.sources.samples import curate
 from cellforge.streaming import cycle_stats, upsert
 from tests.conftest import raw_samples
@@ -36,11 +39,38 @@ def test_upserts_equal_batch_curation_and_are_idempotent(spark, tmp_path):
     assert table.applied() == set(upsert.load_days(raw))
     # A restart skips applied days; forcing a day again changes nothing.
     assert sorted(upsert.merge_late_samples(spark, raw, root).collect()) == want
-    table.apply("again", raw, applied=set())
+    table.apply(["again"], raw.withColumn("batch", F.lit("again")))
     assert sorted(table.read().collect()) == want
     assert [r["voltage_text"] for r in table.quarantine().collect()] == ["bad"]
 
 
+def test_a_stop_between_two_steps_leaves_the_table_whole(spark, tmp_path, monkeypatch):
+    raw = _raw(spark)
+    want = sorted(curate(raw).collect())
+    monkeypatch.setattr(upsert, "FOLDERS", 1)
+    table = upsert.CuratedTable(spark, str(tmp_path / "t"))
+    days = upsert.load_days(raw)
+    upsert.merge_late_samples(spark, raw, table.root, days[:1])
+    before = sorted(table.read().collect())
+
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    monkeypatch.setattr(table, "_records", stop)  # the rows are written, their record isn't
+    for step in (lambda: table._commit(raw, ["x"]), lambda: table._commit(raw, [], True)):
+        with pytest.raises(Stop):
+            step()
+    monkeypatch.undo()
+    assert sorted(table.read().collect()) == before and table.applied() == set(days[:1])
+    monkeypatch.setattr(upsert, "FOLDERS", 1)
+    assert sorted(upsert.merge_late_samples(spark, raw, table.root, days_at_once=1).collect()) == want
+    live, replaced = table.folders()
+    assert len(live) == 1 and len(replaced) >= 3 and table.applied() == set(days)
+
+
 def test_cycle_stats_stream_equals_batch(spark, tmp_path):
     raw = _raw(spark)
     landing = str(tmp_path / "landing")
