@@ -104,7 +104,8 @@ def fold_scores(rows: DataFrame, model_type: str, points: list[dict | None], fea
                 seed: int = 42, parallelism: int = PARALLELISM) -> list[tuple[int, int, histogram_trees.Score]]:
     """Point number, fold and score on the held-out fold, for every parameter set and fold.
 
-    Tree models that differ only in their number of trees are grown once, to the largest, and scored along the way.
+    Tree models that differ only in their number of trees, or forests in where their trees end, are grown once, to the
+    largest, and scored along the way.
     """
     d = rows.withColumn("_fold", design.fold_column(folds, seed))
     if model_type == "SVR" and all(p and set(p) == {"kernel", "C", "epsilon"} for p in points):
@@ -117,15 +118,22 @@ def fold_scores(rows: DataFrame, model_type: str, points: list[dict | None], fea
             return i, k, histogram_trees.Score(int(m["n"]), m["mse"], m["r2"])
 
         return parallel_map(one, itertools.product(range(len(points)), range(folds)), parallelism)
-    groups: dict[histogram_trees.TreeFit, dict[int, int]] = {}
+    groups: dict[histogram_trees.TreeFit, dict[int, histogram_trees.TreeFit]] = {}
     for i, p in enumerate(points):
         own = estimators.tree_fit(model_type, p, seed)
-        groups.setdefault(replace(own, rounds=0), {})[i] = own.rounds
-    fits = [(sizes, replace(own, rounds=max(sizes.values()), holdout=k, scored_after=tuple(sorted(set(sizes.values())))))
-            for own, sizes in groups.items() for k in range(folds)]
+        shared = replace(own, rounds=0, depth=0, min_split=0) if own.forest else replace(own, rounds=0)
+        groups.setdefault(shared, {})[i] = own
+    fits = []
+    for members in groups.values():
+        own = list(members.values())
+        limits = tuple(sorted({(m.depth, m.min_split) for m in own})) if own[0].forest else ()
+        largest = replace(own[0], rounds=max(m.rounds for m in own), depth=max(m.depth for m in own), min_split=min(m.min_split for m in own),
+                          scored_after=tuple(sorted({m.rounds for m in own})), limits=limits)
+        fits += [(members, replace(largest, holdout=k)) for k in range(folds)]
     binned = histogram_trees.bin_rows(d, list(features), LABEL, "_fold")
     found = histogram_trees.fit_many(binned, [f for _, f in fits], keep_trees=False)
-    return [(i, f.holdout, scores[n, "held"]) for (sizes, f), (_, scores) in zip(fits, found) for i, n in sizes.items()]
+    held = lambda m: histogram_trees.side_name("held", (m.depth, m.min_split) if m.forest else ())
+    return [(i, f.holdout, scores[m.rounds, held(m)]) for (members, f), (_, scores) in zip(fits, found) for i, m in members.items()]
 
 
 def cross_validate(rows: DataFrame, model_type: str = DEFAULT_MODEL, params: dict | None = None,

@@ -16,7 +16,7 @@ import base64
 import heapq
 import pickle
 import zlib
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,7 +50,9 @@ class TreeFit:
     """One model to grow: a boosted one, or a forest whose trees see bootstrap samples.
 
     A forest may be grown in parts, which begin with tree number ``first``. Rows of fold ``holdout`` and those whose draw isn't below ``share`` are left out. ``scored_after`` are the numbers of
-    trees after which the model is scored on the rows it was fitted on and on the fold it wasn't.
+    trees after which the model is scored on the rows it was fitted on and on the fold it wasn't. ``limits`` are pairs
+    of a depth and a ``min_split``: trees are then scored as if they had been grown to these, tighter ones, which changes where
+    a forest's trees end but no split above.
     """
 
     rounds: int = 100
@@ -66,6 +68,7 @@ class TreeFit:
     holdout: int | None = None
     share: float = 1.0
     scored_after: tuple[int, ...] = ()
+    limits: tuple[tuple[int, int], ...] = ()
 
 
 @dataclass
@@ -77,46 +80,48 @@ class Tree:
     left: np.ndarray
     value: np.ndarray
     gain: np.ndarray
+    n: np.ndarray
 
     @classmethod
     def leaf(cls, value: float) -> Tree:
-        return cls(np.full(1, -1, np.int16), np.zeros(1, np.int16), np.zeros(1, np.int32), np.full(1, value), np.zeros(1))
+        return cls(np.full(1, -1, np.int16), np.zeros(1, np.int16), np.zeros(1, np.int32), np.full(1, value), np.zeros(1), np.zeros(1))
 
-    def nodes(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
+    def nodes(self, codes: np.ndarray, depth: int = MAX_DEPTH, min_split: int = 0) -> np.ndarray:
+        """The leaf of each row, or the node where it stops within the limits."""
         node, rows = np.zeros(len(codes), np.int64), np.arange(len(codes))
-        while len(rows):
-            rows = rows[self.feature[node[rows]] >= 0]
+        while len(rows) and depth:
             at = node[rows]
+            inner = (self.feature[at] >= 0) & (self.n[at] >= min_split)
+            rows, at, depth = rows[inner], at[inner], depth - 1
             node[rows] = self.left[at] + (codes[rows, self.feature[at]] > self.bin[at])
         return node
 
     def split(self, at: np.ndarray, found: Splits, scale: float) -> np.ndarray:
         """Give nodes ``at`` two children each and return these."""
         first = len(self.feature) + 2 * np.arange(len(at))
-        self.feature[at], self.bin[at], self.left[at], self.gain[at] = found.feature, found.bin, first, found.gain
+        self.feature[at], self.bin[at], self.left[at], self.gain[at], self.n[at] = found.feature, found.bin, first, found.gain, found.n
         values = np.stack([found.left_sum / found.left_n, (found.sum - found.left_sum) / (found.n - found.left_n)], 1).ravel() / scale
         grown = Tree(*(np.repeat(a, 2 * len(at)) for a in (t[:1] for t in _astuple(Tree.leaf(0.0)))))
         grown.value = values
-        self.feature, self.bin, self.left, self.value, self.gain = (np.concatenate(x) for x in zip(_astuple(self), _astuple(grown)))
+        self.feature, self.bin, self.left, self.value, self.gain, self.n = (np.concatenate(x) for x in zip(_astuple(self), _astuple(grown)))
         return (first[:, None] + [0, 1]).ravel()
 
     def best_first(self, leaves: int) -> Tree:
         """The tree that splits the leaf with the largest gain until it has ``leaves`` of them."""
         order, waiting, place = [], [(-self.gain[0], 0)], {0: 0}
         kept = Tree.leaf(self.value[0])
-        columns = [[x] for x in (kept.feature[0], kept.bin[0], kept.left[0], kept.value[0], kept.gain[0])]
+        columns = [[x[0]] for x in _astuple(kept)]
         while waiting and len(order) < leaves - 1:
             _, node = heapq.heappop(waiting)
             if self.feature[node] < 0:
                 continue
             order.append(node)
             at, first = place[node], len(columns[0])
-            for column, value in zip(columns, (self.feature[node], self.bin[node], first, self.value[node], self.gain[node])):
+            for column, value in zip(columns, (self.feature[node], self.bin[node], first, self.value[node], self.gain[node], self.n[node])):
                 column[at] = value
             for child in (self.left[node], self.left[node] + 1):
                 place[child] = len(columns[0])
-                for column, value in zip(columns, (-1, 0, 0, self.value[child], 0.0)):
+                for column, value in zip(columns, (-1, 0, 0, self.value[child], 0.0, 0.0)):
                     column.append(value)
                 heapq.heappush(waiting, (-self.gain[child], child))
         return Tree(*(np.array(c, own.dtype) for c, own in zip(columns, _astuple(self))))
@@ -127,7 +132,7 @@ class Tree:
 
 
 def _astuple(t: Tree) -> tuple[np.ndarray, ...]:
-    return t.feature, t.bin, t.left, t.value, t.gain
+    return t.feature, t.bin, t.left, t.value, t.gain, t.n
 
 
 @dataclass
@@ -250,29 +255,25 @@ def grow(growing: Growing) -> Generator[None, Splits, None]:
         growing.trees.append(tree)
 
 
-def _scores(rows: Rows, fit: TreeFit, predictions: Callable[[int], np.ndarray]) -> list[tuple]:
-    """For each scored size and each side: rows, sum and squared sum of labels, squared error."""
-    fitted, out = _fitted_rows(rows, fit), []
-    for size in fit.scored_after:
-        predicted = predictions(size)
-        for side, own in (("fitted", fitted), ("held", rows.fold == (-1 if fit.holdout is None else fit.holdout))):
-            y = rows.label[own]
-            out.append((size, side, len(y), float(y.sum()), float((y * y).sum()), float(((y - predicted[own]) ** 2).sum())))
+def _scores(rows: Rows, fit: TreeFit, trees: list[Tree]) -> list[tuple]:
+    """For each scored size, limit and side: rows, sum and squared sum of labels, squared error."""
+    sides, out = {"fitted": _fitted_rows(rows, fit), "held": rows.fold == (-1 if fit.holdout is None else fit.holdout)}, []
+    for limit in fit.limits or [()]:
+        total, done = np.zeros(len(rows.label)), 0
+        for size in sorted(fit.scored_after):
+            last = size + (not fit.forest)
+            for tree in trees[done:last]:
+                total += tree.value[tree.nodes(rows.codes, *limit)]
+            done, predicted = last, total / size if fit.forest else total
+            for side, own in sides.items():
+                y = rows.label[own]
+                out.append((size, side_name(side, limit), len(y), float(y.sum()), float((y * y).sum()), float(((y - predicted[own]) ** 2).sum())))
     return out
 
 
-def _staged(rows: Rows, fit: TreeFit, trees: list[Tree]) -> Callable[[int], np.ndarray]:
-    """Predictions by the first trees; to be asked in rising order."""
-    total, done = np.zeros(len(rows.label)), 0
-
-    def after(size: int) -> np.ndarray:
-        nonlocal done
-        last = size + (not fit.forest)
-        for tree in trees[done:last]:
-            total.__iadd__(tree.value[tree.nodes(rows.codes)])
-        done = last
-        return total / size if fit.forest else total
-    return after
+def side_name(side: str, limit: tuple[int, ...] = ()) -> str:
+    """How scores name the rows they are for, ``fitted`` or ``held``, with the limits of the trees, if any."""
+    return "/".join([side, *map(str, limit)])
 
 
 def _grow_here(rows: Rows, fit: TreeFit, scale: float) -> tuple[list[Tree], list[tuple]]:
@@ -287,7 +288,7 @@ def _grow_here(rows: Rows, fit: TreeFit, scale: float) -> tuple[list[Tree], list
         try:
             steps.send(_joined([_best_splits(n, s, fit) for n, s in _level_sums(rows, growing, predicted)]))
         except StopIteration:
-            return growing.trees, _scores(rows, fit, _staged(rows, fit, growing.trees))
+            return growing.trees, _scores(rows, fit, growing.trees)
 
 
 @dataclass
@@ -451,7 +452,7 @@ def _score_blocks(binned: Binned, growing: list[Growing]) -> list[list[tuple]]:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (pickle.loads(r) for b in batches for r in b["rows"].to_pylist()):
                 for i, (fit, trees) in enumerate(shipped.value):
-                    if own := _scores(rows, fit, _staged(rows, fit, trees)):
+                    if own := _scores(rows, fit, trees):
                         yield pa.record_batch([[i] * len(own), *map(list, zip(*own))], ["fit", "size", "side", "n", "y", "yy", "err"])
 
         sums = (binned.blocks.mapInArrow(score, "fit bigint, size bigint, side string, n bigint, y double, yy double, err double")

@@ -75,6 +75,15 @@ def test_staged_scores_equal_separate_fits(table):
     assert [s for i, _, s in both if i == 0] == [s for _, _, s in alone] and len(both) == 6
 
 
+def test_forests_scored_within_limits_equal_separate_forests(table):
+    points = [{"n_estimators": n, "max_depth": d, "min_samples_split": m} for n in (2, 4) for d in (2, None) for m in (2, 30)]
+    together = {(i, k): s for i, k, s in evaluation.fold_scores(table, "RandomForest", points, ["a", "b", "c"], folds=2)}
+    for i, p in enumerate(points):
+        for _, k, s in evaluation.fold_scores(table, "RandomForest", [p], ["a", "b", "c"], folds=2):
+            assert s == together[i, k]
+    assert len({s.mse for s in together.values()}) > 8
+
+
 def test_learning_curve_uses_nested_shares(table):
     rows = evaluation.learning_curve(table, params={"n_estimators": 20}, features=["a", "b", "c"], folds=2).orderBy("fraction").collect()
     sizes = [r.train_rows for r in rows]
