@@ -22,14 +22,15 @@ of a thousand words, which is the only way a count can be off.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.components import connected_components
-from cellforge.llm.word_hashes import mix, runs, shingles, word_hashes
+from cellforge.llm.word_hashes import give_back_memory, mix, runs, shingles, word_hashes
 from cellforge.session import work_path, write_and_read
 
 #: Counters of the shingle table: one byte each on the driver and in every task.
@@ -56,6 +57,8 @@ WANTED_SLOTS = 1 << 23
 PROFILE = ["doc_id", "n_shingles", "class", "sketch", "block", "counts"]
 _BLOCK = 1 << 16
 _TEXTS_AT_ONCE = 500
+#: Rows that Spark sends to a Python worker at once; its usual 10,000 texts would be held several times over.
+ROWS_A_BATCH = 1000
 _LEVELS = 4  # of rarity for each doubling of the count
 
 
@@ -67,6 +70,7 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             words, bounds = word_hashes(run, fold_case=True)
             for i in range(len(run)):
                 yield start + first + i, shingles(words[bounds[i] : bounds[i + 1]])
+    give_back_memory()
 
 
 def _fingerprint(shingle_set: np.ndarray) -> int:
@@ -322,6 +326,18 @@ def _remaining(shared: DataFrame, groups: DataFrame, classes: DataFrame) -> Data
     return direct.unionByName(close).distinct()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside send texts to Python in small batches; the session's own setting comes back afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROWS_A_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hot: int = HOT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``, the least id reachable over similar texts.
 
@@ -329,6 +345,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a text with one to four words is one shingle, and one without words (or null) has none and
     stays alone. Steps are written below the shared checkpoint folder.
     """
+    with _small_batches(docs.sparkSession):
+        return _grouped(docs, id_col, text_col, hot)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, hot: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     found = write_and_read(

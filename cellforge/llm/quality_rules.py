@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.llm.word_hashes import WINDOW, runs, window_hashes, word_hashes
+from cellforge.llm.word_hashes import WINDOW, give_back_memory, runs, window_hashes, word_hashes
 
 
 class Band(NamedTuple):
@@ -129,6 +129,7 @@ def measure(df: DataFrame, text_col: str = "text", bands: tuple[Band, ...] = BAN
                 ratio, bad = compression(t, packer, bands, chunk_bytes)
                 fits = ratio is None or bad <= max_bad_chunks and fits_band(t, ratio, packer, bands)
                 rows.append((len(own), chars[i], symbols[i], repeated_lines(t), repeated_words(own), ratio, bad, fits))
+        give_back_memory()
         return pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 
     return df.withColumn("quality", measures(F.col(text_col).cast("binary")))

@@ -7,9 +7,11 @@ inside another character, so words of the encoded text are the words of the text
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 WINDOW = 5
 #: Texts are hashed together in runs of about this many bytes; a longer text is a run of its own.
@@ -19,6 +21,13 @@ RUN_BYTES = 1 << 20
 PIECE_BYTES = 1 << 18
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers serve one task after another and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def separator_table(separators: Iterable[int]) -> np.ndarray:
     """For each byte, 1 if it separates words."""
     table = np.zeros(256, np.int8)
