@@ -21,10 +21,13 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +53,8 @@ GATHERED_PAIRS = 1 << 21
 #: A pair of token ids as one number: A's id, then so many bits for B's.
 ID_BITS = 22
 
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space after a character other than white space, with text behind it. Both tokenizers cut there, so the
 #: parts of a text are aligned one by one, and equal ones once.
 CUT = re.compile(r"(?s)(?<=\S) (?=.)")
@@ -95,6 +100,12 @@ def _sum_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys, np.bincount(where, values, len(keys)).astype(np.int64)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like numpy's unique, which is slower for many numbers."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 class _Rows:
     """Pairs and their numbers, a run of rows for each part, to which parts are added."""
 
@@ -112,27 +123,46 @@ class _Rows:
         return run, self.pair[at], self.times[at]
 
 
+class _Numbers(dict):
+    """Numbers parts in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, part: str) -> int:
+        self.new.append(part)
+        self[part] = number = len(self)
+        return number
+
+
 class Aligner:
     """Aligns texts part by part and remembers the parts. Lives as long as a task."""
 
     def __init__(self, files: TokenizerPair):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(files.byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=files.pieces)
-        added = {t["id"]: t["content"].encode() for t in json.loads(files.byte_level).get("added_tokens", [])}
-        alphabet = _byte_level_alphabet()
-        self.a_bytes = {i: added[i] if i in added else bytes(alphabet[c] for c in token)
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
+        model, alphabet = json.loads(files.byte_level)["model"], _byte_level_alphabet()
+        ranks = {bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items() if set(token) <= alphabet.keys()}
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("token ids must follow the order of the merges")
+        # Special tokens are no ordinary text, so they are left out.
+        special = {t["content"].encode() for t in json.loads(files.byte_level).get("added_tokens", [])}
+        ranks = {token: i for token, i in ranks.items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
+        # Every id as text with each sign that may follow it: A's with a comma or bar, then B's with a comma or semicolon.
+        self.signed = pa.array([b"%d%s" % (i, sign) for n, end in ((len(self.a_bytes), b"|"), (len(self.b_bytes), b";"))
+                                for i in range(n) for sign in (b",", end)])
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.chars = 0
         self.texts: list[bytes] = []
         self.totals = np.empty((0, 5), np.int64)  # n_a, n_b, n_groups, n_links, whether bytes differ
@@ -140,15 +170,10 @@ class Aligner:
 
     def _align(self, parts: list[str]) -> None:
         """Learn new parts. Each stands for a space and its text."""
-        a = [e.ids for e in self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)]
-        b = self.b.encode(parts, num_threads=1)
-        differ = np.array([not (b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y))
-                                == b" " + p.encode()) for p, x, y in zip(parts, a, b)])
-        a, b = ([[] if d else ids for ids, d in zip(side, differ)] for side in (a, b))
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(parts)) for side in (a, b))
-        ids_a, ids_b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a, b))
-        ends_a = np.cumsum(np.fromiter((len(self.a_bytes[i]) for i in ids_a.tolist()), np.int64, len(ids_a)))
-        ends_b = np.cumsum(np.fromiter((len(self.b_bytes[i]) for i in ids_b.tolist()), np.int64, len(ids_b)))
+        ids_a, ids_b, sizes = self._encode(parts)
+        ends_a, ends_b, ends = np.cumsum(self.a_sizes[ids_a]), np.cumsum(self.b_sizes[ids_b]), np.cumsum(sizes)
+        n_a, n_b = (np.diff(np.searchsorted(e, ends, "right"), prepend=0) * (sizes > 0) for e in (ends_a, ends_b))
+        differ = sizes == 0
         both = np.intersect1d(ends_a, ends_b)  # parts end here too, so no group reaches over two of them
         group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         part_of_group = np.zeros(len(both), np.int64)
@@ -169,43 +194,65 @@ class Aligner:
             [n_a, n_b, per_part(np.ones(len(both))), per_part(links), differ], axis=1)])
         self.texts += self._written(ids_a, group_a, ids_b, group_b, part_of_group, len(parts))
 
-    @staticmethod
-    def _written(ids_a, group_a, ids_b, group_b, part_of_group, n_parts: int) -> list[bytes]:
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and B for all parts one after another, and each part's bytes: 0 and no ids if a tokenizer changes them.
+
+        Parts are encoded as one text, which gives the same ids, unless that doesn't come back byte by byte or a part
+        ends in white space, which may go together with the next part's space.
+        """
+        if len(parts) > 1 and any(p[-1].isspace() for p in parts):
+            alone = np.array([p[-1].isspace() for p in parts])
+            return self._one_by_one(parts, alone)
+        text = " ".join(parts)
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+        if b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
+            return np.array(a, np.int64), np.array(b, np.int64), np.array([len(p.encode()) + 1 for p in parts], np.int64)
+        if len(parts) == 1:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
+        half = len(parts) // 2
+        return tuple(np.concatenate(x) for x in zip(self._encode(parts[:half]), self._encode(parts[half:])))
+
+    def _one_by_one(self, parts: list[str], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode the parts that are ``alone`` by themselves, and the stretches between them together."""
+        bounds = np.unique(np.concatenate([[0, len(parts)], np.flatnonzero(alone), np.flatnonzero(alone) + 1])).tolist()
+        return tuple(np.concatenate(x) for x in zip(*(self._encode(parts[i:j]) for i, j in zip(bounds, bounds[1:]))))
+
+    def _written(self, ids_a, group_a, ids_b, group_b, part_of_group, n_parts: int) -> list[bytes]:
         """The groups of each part as text: ids of A, a bar, ids of B; groups end with a semicolon."""
         last = lambda group: np.diff(group, append=-1) != 0
-        side = np.concatenate([np.zeros(len(ids_a), np.int8), np.ones(len(ids_b), np.int8)])
-        group = np.concatenate([group_a, group_b])
-        order = np.lexsort((side, group))  # stable, so tokens keep their order
-        sign = np.where(np.concatenate([last(group_a), last(group_b)]), np.array([b"|", b";"])[side], b",")
-        tokens = [b"%d%s" % x for x in zip(np.concatenate([ids_a, ids_b])[order].tolist(), sign[order].tolist())]
-        bounds = np.searchsorted(part_of_group[group[order]], np.arange(n_parts + 1))
-        return [b"".join(tokens[i:j]) for i, j in zip(bounds, bounds[1:])]
+        # A token's place: after all tokens of earlier groups, and for B after those of A in its own.
+        place_a = np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)
+        place_b = np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")
+        sign = np.empty(len(ids_a) + len(ids_b), np.int64)
+        sign[place_a], sign[place_b] = 2 * ids_a + last(group_a), 2 * (len(self.a_bytes) + ids_b) + last(group_b)
+        written = self.signed.take(pa.array(sign))
+        _, offsets, data = written.buffers()
+        data, offsets = data.to_pybytes() if data else b"", np.frombuffer(offsets, np.int32)
+        n_tokens = np.bincount(part_of_group[group_a], minlength=n_parts) + np.bincount(part_of_group[group_b], minlength=n_parts)
+        bounds = offsets[np.concatenate([[0], np.cumsum(n_tokens)])].tolist()
+        return [data[i:j] for i, j in zip(bounds, bounds[1:])]
 
     def parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts' parts, one text after another, and how many parts each text has."""
         if len(self.known) > REMEMBERED_PARTS or self.chars > REMEMBERED_CHARS:
             self.forget()
         cut = [CUT.split(t) if t else [] for t in texts]
-        known, new = self.known, []
-        for parts in cut:
-            for p in parts:
-                if p not in known:
-                    known[p] = len(known)
-                    new.append(p)
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+        new, self.known.new = self.known.new, []
         self.chars += sum(map(len, new))
         for start in range(0, len(new), PARTS_AT_ONCE):
             self._align(new[start : start + PARTS_AT_ONCE])
-        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        return np.fromiter((known[p] for parts in cut for p in parts), np.int64, sizes.sum()), sizes
+        return numbers, sizes
 
     def linked_pairs(self, texts: list[str]) -> np.ndarray:
         """The distinct pairs of each text, all texts together. ``texts``: at most 2 ** 20."""
         parts, sizes = self.parts(texts)
         text = np.repeat(np.arange(len(texts)), sizes)
         whole = ~_any(text, self.totals[parts, 4], len(texts))[text]
-        seen = np.unique(text[whole] * len(self.totals) + parts[whole])
+        seen = _distinct(text[whole] * len(self.totals) + parts[whole])
         row, pair, _ = self.pairs.of(seen % len(self.totals) if len(seen) else seen)
-        return np.unique((seen // max(1, len(self.totals)))[row] << 2 * ID_BITS | pair) & (1 << 2 * ID_BITS) - 1
+        return _distinct((seen // max(1, len(self.totals)))[row] << 2 * ID_BITS | pair) & (1 << 2 * ID_BITS) - 1
 
 
 def _any(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:

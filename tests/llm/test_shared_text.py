@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cellforge.llm import benchmark_overlap, perfect_hash, prefix_trie, token_alignment
 
@@ -130,10 +131,11 @@ def test_alignment_equals_brute_force(spark, monkeypatch, a_segment, at_once):
              "naïve 東京 🙂🙂 é", "a▁b ▁", "=" * 300, "a" * 1000 + " " * 40 + "b", "x y   z", "plain words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     files = token_alignment.TokenizerPair.load()
-    aligner = token_alignment.Aligner(files)
+    aligner, encoder = token_alignment.Aligner(files), Tokenizer.from_str(files.byte_level)
+    encoder.encode_special_tokens = True
 
     def groups(text):
-        a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+        a, b = encoder.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
         sides = [[aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]]
         if any(b"".join(s) != (" " + text).encode() for s in sides):
             return []
