@@ -44,7 +44,7 @@ PAIRS_AT_ONCE = 1 << 22
 #: The first step of adding up counts makes so many vectors of each segment at most.
 FIRST_SUMS = 16
 #: Parts of texts, and their characters, whose alignment a task remembers before it starts anew.
-REMEMBERED_PARTS = 1 << 17
+REMEMBERED_PARTS = 1 << 19
 REMEMBERED_CHARS = 1 << 24
 #: Parts that are aligned together.
 PARTS_AT_ONCE = 1 << 15
