@@ -8,8 +8,11 @@ in other SQL engines for cross-checking.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellforge.operators import features, health
 from cellforge.sources.samples import CURATED_CTE_SQL
@@ -51,6 +54,32 @@ def with_split(design: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFra
     return design.withColumn("is_train", split_column(ratio, seed))
 
 
+def bootstrap(rows: DataFrame, seed: int = 42, keys=K, bucket_rows: int = 100_000) -> DataFrame:
+    """Exactly as many rows as ``rows``, drawn from them with replacement; the same ones on every rerun.
+
+    ``keys`` name a row. Rows are hashed into buckets of about ``bucket_rows``; the draws are dealt to the
+    buckets by their sizes, then inside each bucket, whose keys alone go to one task, to its rows.
+    """
+    total = rows.count()
+    n_buckets = max(1, -(-total // bucket_rows))
+    placed = rows.select(*keys).withColumn("_bucket", F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(n_buckets)))
+    sizes = placed.groupBy("_bucket").count().sort("_bucket").collect()
+    if not sizes:
+        return rows
+    dealt = np.random.default_rng(seed).multinomial(total, [r["count"] / total for r in sizes])
+    draws = {r["_bucket"]: int(n) for r, n in zip(sizes, dealt)}
+
+    def draw(bucket: pd.DataFrame) -> pd.DataFrame:
+        name = int(bucket["_bucket"].iloc[0])
+        bucket = bucket.sort_values(keys)
+        times = np.random.default_rng([seed, name]).multinomial(draws[name], np.full(len(bucket), 1 / len(bucket)))
+        return bucket[keys].assign(_times=times)[times > 0]
+
+    schema = T.StructType([*placed.select(*keys).schema.fields, T.StructField("_times", T.LongType())])
+    drawn = placed.groupBy("_bucket").applyInPandas(draw, schema)
+    return rows.join(drawn, keys).withColumn("_draw", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).drop("_times", "_draw")
+
+
 def union_splits(design: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFrame:
     """Training rows followed by test rows, by column name, with the split recorded."""
     d = with_split(design, ratio, seed)

@@ -2,9 +2,8 @@
 
 Pooled statistics are one aggregate over an unpivoted (column, value) view:
 each task combines its rows map-side, so only a handful of partial rows per
-column cross the network. Exact quartiles keep a value-to-count map per
-group, which the sensors' fixed resolution bounds; the ``approx_*`` variants
-keep fixed-size sketches instead for unbounded histories.
+column cross the network. Exact quartiles select ranks over stored value
+counts (``quantiles``); the ``approx_*`` variants keep fixed-size sketches.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellforge.functions.stats import corrected_kurtosis, corrected_skewness, safe_corr
+from cellforge.operators.quantiles import quantiles, value_counts
+from cellforge.session import work_path, write_and_read
 from cellforge.sources.samples import CURATED_CTE_SQL, MEASUREMENTS
 
 STAT_COLUMNS = ["cycle"] + MEASUREMENTS
@@ -61,21 +62,26 @@ def summary_statistics(curated: DataFrame, cols=STAT_COLUMNS) -> DataFrame:
     cols = [c for c in cols if c in numeric]
     if not cols:
         raise ValueError("summary statistics need at least one numeric column")
-    rows = F.count(F.lit(1))
-    v = F.col("value")
-    agg = unpivot(curated, cols).groupBy("column").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max(v).alias("max"), F.skewness(v).alias("_g1"), F.kurtosis(v).alias("_g2"),
-        F.var_pop(v).alias("_m2"), rows.alias("_rows"))
+    counts = value_counts(unpivot(curated, cols), ["column"])
+    v, n = F.col("value"), F.col("n")
+    means = counts.groupBy("column").agg(
+        F.sum("n").alias("_rows"), F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0)).alias("count"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.try_divide(F.sum(v * n), F.sum(F.when(v.isNotNull(), n))).alias("mean"))
+    # The stored counts are read again for the central moments, which are exact around a known mean.
+    off = v - F.col("mean")
+    moments = (counts.join(F.broadcast(means.select("column", "mean")), "column")  # one row per column
+               .groupBy("column").agg(*[F.sum(n * off ** k).alias(f"_s{k}") for k in (2, 3, 4)]))
+    agg = means.join(moments, "column").join(quantiles(counts, ["column"], (0.25, 0.5, 0.75)), "column", "left")
     n = F.col("count").cast("double")
-    const = F.col("_m2") == 0
-    skew = F.when(n >= 3, F.when(const, F.lit(0.0)).otherwise(corrected_skewness(F.col("_g1"), n)))
-    kurt = F.when(n >= 4, F.when(const, F.lit(0.0)).otherwise(corrected_kurtosis(F.col("_g2"), n)))
+    const = F.col("min") == F.col("max")
+    m2 = F.col("_s2") / n
+    skew = F.when(n >= 3, F.when(const, F.lit(0.0)).otherwise(corrected_skewness(F.col("_s3") / n / m2 ** 1.5, n)))
+    kurt = F.when(n >= 4, F.when(const, F.lit(0.0)).otherwise(corrected_kurtosis(F.col("_s4") / n / (m2 * m2) - 3, n)))
+    std = F.when(n >= 2, F.when(const, F.lit(0.0)).otherwise(F.sqrt(F.col("_s2") / (n - 1))))
     missing = F.col("_rows") - F.col("count")
     return agg.select(
-        "column", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        "column", "count", "mean", std.alias("std"), "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
         skew.alias("skewness"), kurt.alias("kurtosis"), missing.alias("missing"),
         (missing * 100.0 / F.col("_rows")).alias("missing_pct"))
 
@@ -154,10 +160,11 @@ def anomalies_zscore(curated: DataFrame, cols=MEASUREMENTS, threshold: float = 3
 
 def anomalies_iqr(curated: DataFrame, cols=MEASUREMENTS, threshold: float = 3.0) -> DataFrame:
     """Values more than threshold * IQR below q1 or above q3 of their cell's column."""
-    long = unpivot(curated, cols, keep=("sample_id", "cell_id")).where(F.col("value").isNotNull())
-    q = long.groupBy("cell_id", "column").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    q = q.select("cell_id", "column", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
+    rows = write_and_read(curated.select("sample_id", "cell_id", *cols), work_path(curated.sparkSession, "measurements"))
+    long = unpivot(rows, cols, keep=("sample_id", "cell_id")).where(F.col("value").isNotNull())
+    keys = ["cell_id", "column"]
+    q = quantiles(value_counts(long, keys), keys, (0.25, 0.75))
+    q = q.select("cell_id", "column", F.col("q")[0].alias("_q1"), F.col("q")[1].alias("_q3"))
     iqr = F.col("_q3") - F.col("_q1")
     out = (F.col("value") < F.col("_q1") - threshold * iqr) | (F.col("value") > F.col("_q3") + threshold * iqr)
     return (long.join(q, ["cell_id", "column"]).where(out)

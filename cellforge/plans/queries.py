@@ -9,6 +9,7 @@ cluster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellforge.operators import cleaning, feature_table, features, health, profiling, quality, spectral, trends
 from cellforge.plans import training
@@ -130,6 +131,10 @@ def wavelet_features(spark: SparkSession, folder: str) -> DataFrame:
     return spectral.wavelet_features(_curated(spark, folder))
 
 
+def wavelet_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return spectral.wavelet_comparison(_curated(spark, folder))
+
+
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the expanded per-cycle feature table and returns it as read back."""
     out = work_path(spark, "features")
@@ -218,6 +223,10 @@ def preprocess_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.preprocess_summary(spark, _curated(spark, folder))
 
 
+def preprocess_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.preprocess_comparison(spark, _curated(spark, folder))
+
+
 def sample_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sample_quality_report(read_table(spark, folder, "cell_samples"), read_table(spark, folder, "cells"),
                                          read_table(spark, folder, "upload_files"))
@@ -253,6 +262,16 @@ def training_job(spark: SparkSession, folder: str) -> DataFrame:
     return training.run_training_jobs(spark, read_table(spark, folder, "training_jobs"), table, out)
 
 
+def results_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs every submitted job, then reads the JSON records back next to the numbers that were written."""
+    out = work_path(spark, "training")
+    table = training.write_feature_rows(spark, _curated(spark, folder), f"{out}/features")
+    status = training.run_training_jobs(spark, read_table(spark, folder, "training_jobs"), table, out)
+    written = status.select("job_id", F.col("mse").alias("written_mse"), F.col("r2").alias("written_r2"))
+    return training.read_results(spark, out).join(written, "job_id").select(
+        "job_id", "algorithm", "mse", "r2", "model_params", "written_mse", "written_r2")
+
+
 def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Trains the submitted jobs and the default model, then answers every forecast request."""
     from cellforge.models import design, evaluation, forecast as fc_mod
