@@ -46,21 +46,23 @@ def hash_tree(records: DataFrame, path: str) -> DataFrame:
 def compare_trees(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """``archive, offset, finding`` of each record in which two hash trees differ.
 
-    The finding is ``changed``, ``missing`` (only in ours) or ``surplus`` (only in theirs).
+    A null archive name is a name like any other. The finding is ``changed``, ``missing`` (only in ours) or ``surplus`` (only in theirs).
     """
     top = max(t.agg(F.max("level")).first()[0] or 0 for t in (ours, theirs))
     suspects = None
     for level in range(top, -1, -1):
         sides = []
-        for name, tree in (("ours", ours), ("theirs", theirs)):
+        for name, other, tree in (("ours", "theirs", ours), ("theirs", "ours", theirs)):
             nodes = tree.where(F.col("level") == level)
             if suspects is not None:
-                nodes = nodes.join(suspects, ["archive", "parent"], "left_semi")
-            sides.append(nodes.select("archive", "node", F.col("digest").alias(name)))
+                nodes = nodes.join(suspects, nodes["archive"].eqNullSafe(suspects["in_archive"]) & (nodes["parent"] == suspects["suspect"]), "left_semi")
+            sides.append(nodes.select("archive", "node", F.col("digest").alias(name), F.lit(None).cast("string").alias(other)))
         # Trees of different height have no partner in the upper levels, where all of the taller one is suspect.
-        differing = sides[0].join(sides[1], ["archive", "node"], "full").where("not (ours <=> theirs)")
+        # Grouping, unlike joining, also pairs nodes of an archive without a name.
+        differing = (sides[0].unionByName(sides[1]).groupBy("archive", "node").agg(F.max("ours").alias("ours"), F.max("theirs").alias("theirs"))
+                     .where("not (ours <=> theirs)"))
         differing = write_and_read(differing, work_path(ours.sparkSession, "suspects"))
-        suspects = differing.select("archive", F.col("node").alias("parent"))
+        suspects = differing.select(F.col("archive").alias("in_archive"), F.col("node").alias("suspect"))
     finding = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "surplus").otherwise("changed")
     return differing.select("archive", F.col("node").alias("offset"), finding.alias("finding"))
 

@@ -178,6 +178,19 @@ def test_secrets(spark):
     assert [r.text for r in secret_scan.redact_secrets(docs).sort("doc_id").collect()] == ['é set token = "[SECRET]" here', *texts[1:]]
 
 
+def test_secrets_of_all_shapes(spark):
+    """All credentials are made up for the test."""
+    key = "kR7vQ2mZx9LpT4wYb8NcD3sFg6HjA1eU"
+    texts = {f"set token = '{key}' first": "set token = '[SECRET]' first", f"API_KEY={key}": "API_KEY=[SECRET]",
+             "my password: hunter2!Blue, he said": "my password: [SECRET], he said", 'PWD="qzxwvkjpf"': 'PWD="[SECRET]"'}
+    clean = ["commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "see https://example.org/reports/annual-report-2024/summary", "password: required",
+             "password = get_password(user)", "token: the smallest part of a text", "secret=${SECRET}", "password:", "token=" * 5000]
+    rows = [*texts.items(), *((t, t) for t in clean)]
+    for source in ("docs", "web", None):
+        docs = spark.createDataFrame([(i, t, source, "e") for i, (t, _) in enumerate(rows)], DOCS)
+        assert [r.text for r in secret_scan.redact_secrets(docs).sort("doc_id").collect()] == [want for _, want in rows]
+
+
 def test_mixing_meets_its_quotas(spark):
     rng = random.Random(4)
     rows = [(i, "word" * rng.randrange(1, 50), rng.choice(["big"] * 12 + ["mid", "mid", None]), "e") for i in range(3000)]
@@ -213,3 +226,5 @@ def test_fixity_audit_finds_every_damage(spark):
     got = {tuple(r) for r in warc_fixity.audit(ours, theirs).collect()}
     assert got == {("a2", 600_000, "changed"), ("a2", 33_000_000, "missing"), ("a1", 7, "surplus")}
     assert warc_fixity.audit(ours, ours).count() == 0
+    unnamed = [df.where("archive = 'a2'").withColumn("archive", F.lit(None).cast("string")) for df in (ours, theirs)]
+    assert {tuple(r) for r in warc_fixity.audit(*unnamed).collect()} == {(None, 600_000, "changed"), (None, 33_000_000, "missing")}
