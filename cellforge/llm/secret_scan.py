@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm import trees
+from cellforge.llm.word_hashes import give_back_memory
 
 #: A run of key characters with a digit and a letter; an equals sign ends a name, unless it pads the run.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:==?(?![A-Za-z0-9+/_-]))?")
@@ -206,6 +207,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None
                 parts += [t[last:start], REPLACEMENT]
                 last = start + size
             out.append("".join([*parts, t[last:]]) if own else t)
+        give_back_memory()
         return pd.Series(out, dtype=object)
 
     return docs.withColumn(text_col, redact(*_columns(text_col, path_col)))

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.llm.word_hashes import runs
+from cellforge.llm.word_hashes import give_back_memory, runs
 
 MARK = "▁"  # stands for a space in a model file
 UNKNOWN_PENALTY = 10.0
@@ -30,6 +30,8 @@ UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 250_000
 #: Texts of a batch that are turned into Python objects at a time.
 TEXTS_AT_ONCE = 500
+#: New words are cut into pieces in runs of about this many bytes; a run takes some hundred times as much memory.
+NEW_WORD_BYTES = 1 << 16
 
 
 @dataclass
@@ -150,7 +152,7 @@ def viterbi(vocabulary: Pieces, words: list[bytes]) -> tuple[np.ndarray, np.ndar
     # All words advance together, one byte at a time: the best chain up to each place where a piece ends.
     word_start = np.repeat(starts, ends - starts + 1)
     depth = last - word_start[first]
-    order = np.argsort(depth * len(data) + last)
+    order = np.argsort(depth * len(data) + last, kind="stable")  # of equally likely chains, the one with the shortest last piece
     first, last, piece, score, depth = (x[order] for x in (first, last, piece, score, depth))
     best, back = np.full(len(data), -np.inf), np.zeros(len(data), np.int64)
     best[starts] = 0.0
@@ -226,8 +228,9 @@ class Encoder:
         bounds = np.cumsum([0, *map(len, per_text)])
         number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(per_text)), np.int64, bounds[-1])
         if self.numbers.new:
-            ids, sizes = viterbi(self.vocabulary, [w[1:] if w[:1] == b"\0" else b" " + w for w in self.numbers.new])
-            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+            new = [w[1:] if w[:1] == b"\0" else b" " + w for w in self.numbers.new]
+            found = [viterbi(self.vocabulary, run) for _, run in runs(new, NEW_WORD_BYTES)]
+            self.ids, self.sizes = (np.concatenate(x) for x in zip((self.ids, self.sizes), *found))
             self.numbers.new = []
         size = self.sizes[number]
         start = (np.cumsum(self.sizes) - self.sizes)[number]
@@ -260,6 +263,8 @@ def encode_texts(df: DataFrame, vocabulary: Pieces, text_col: str = "text") -> D
                     ids, sizes = encoder.encode(run)
                     parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids))
             yield pa.concat_arrays(parts)
+        del encoder
+        give_back_memory()
 
     # Spark would otherwise repeat the encoding in every expression that reads the ids, such as their decoding.
     return df.withColumn("token_ids", encode.asNondeterministic()(F.col(f"`{text_col}`").cast("binary")))

@@ -53,11 +53,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def runs(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a batch into runs of neighbouring texts: the index of the first one, and the texts."""
+def runs(texts: list[bytes], run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a batch into runs of neighbouring texts of about ``run_bytes``: the index of the first one, and the texts."""
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if i > first and size + len(text) > RUN_BYTES:
+        if i > first and size + len(text) > run_bytes:
             yield first, texts[first:i]
             first, size = i, 0
         size += len(text) + 1

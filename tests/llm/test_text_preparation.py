@@ -166,6 +166,14 @@ def test_controls_without_end_tag_keep_the_article(control):
     assert [b[0] for b in html_text.blocks(page)] == ["The text of the page"]
 
 
+def test_pieces_do_not_depend_on_the_batch():
+    vocabulary = unigram_tokenizer.load_pieces()
+    texts = [f"{a}{b} {b}{a}{b}xx{a} ababab{b}ing".encode() for a in ("in", "er", "st", "qu", "é") for b in ("on", "an", "zz", "00")]
+    ids, sizes = unigram_tokenizer.Encoder(vocabulary).encode(texts)
+    alone = [unigram_tokenizer.Encoder(vocabulary).encode([t])[0] for t in texts]
+    assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == np.concatenate(alone).tolist()
+
+
 def test_secrets(spark):
     findings = secret_scan.example_findings()
     forest = secret_scan.train_forest(spark, findings[::2])
