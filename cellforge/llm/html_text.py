@@ -23,16 +23,39 @@ FEATURES = ("words", "link_density", "words_before", "link_density_before", "wor
 
 #: Labelled pages, made up for training: a line is a page and has its blocks in order, each as place, words, words in
 #: links and whether it is main text. Place is 1 inside an article, -1 inside a part that is marked as something else.
+#: Articles hold lists of links to other pages, and single links between paragraphs that belong to the text. Pages
+#: without marks end in a short line such as a copyright notice.
 LABELLED_PAGES = """
 -1 1 1 0; -1 2 2 0; -1 1 1 0; -1 9 0 0; 1 8 0 1; 1 64 2 1; 1 3 0 1; 1 1 0 1; 1 85 0 1; -1 12 1 0
--1 2 2 0; -1 1 1 0; -1 30 0 0; 1 5 0 1; 1 1 0 1; -1 25 2 0; 1 40 6 1; 1 6 6 1; 1 2 2 1; 1 90 1 1; -1 55 0 0; -1 8 3 0
+-1 2 2 0; -1 1 1 0; -1 30 0 0; 1 5 0 1; 1 1 0 1; -1 25 2 0; 1 40 6 1; 1 6 6 1; 1 22 2 1; 1 90 1 1; -1 55 0 0; -1 8 3 0
 -1 1 1 0; -1 70 0 0; 1 12 0 1; 1 2 0 1; -1 6 0 0; -1 44 1 0; -1 120 0 0; -1 5 0 0
 -1 3 3 0; 1 9 0 1; 1 2 0 1; 1 4 0 1; 1 1 0 1; 1 3 3 1; 1 300 9 1; -1 4 4 0; -1 80 70 0
 1 7 0 1; 1 20 0 1; 1 11 11 1; 1 14 0 1; -1 15 0 0; -1 33 0 0; -1 2 2 0
+-1 2 2 0; 1 6 0 1; 1 48 0 1; 1 4 4 0; 1 3 3 0; 1 5 5 0; 1 61 3 1; 1 9 8 1; 1 35 0 1; -1 1 1 0
+1 10 0 1; 1 1 1 0; 1 2 2 0; 1 1 1 0; 1 1 1 0; 1 72 0 1; 1 3 0 1; 1 18 2 1; 1 7 7 0; 1 9 9 0; 1 8 8 0
+-1 1 1 0; 1 5 0 1; 1 2 2 0; 1 2 2 0; 1 2 0 1; 1 26 0 1; 1 14 13 1; 1 52 0 1; 1 12 12 0; 1 10 10 0; -1 3 3 0
+-1 2 2 0; 1 6 0 1; 1 20 9 1; 1 3 0 1; 1 8 4 1; 1 2 0 1; 1 15 8 1; 1 4 0 1
+1 5 0 1; 1 44 0 1; 1 12 6 1; 1 9 4 1; 1 1 0 1
+1 4 0 1; 1 10 5 1; 1 3 0 1; 1 2 0 1
+-1 4 4 0; 1 90 0 1; -1 5 5 0; 1 50 0 1; -1 9 9 0; 1 120 0 1; -1 12 12 0; 1 14 0 1; -1 3 3 0; 1 28 0 1; -1 7 7 0
+0 35 0 1; -1 6 6 0; 0 100 0 1; -1 8 8 0; 0 26 0 1; -1 2 2 0; 0 17 0 1; -1 13 13 0; 0 85 0 1; -1 20 20 0; 0 44 0 1
+-1 10 10 0; 1 80 0 1; -1 1 1 0; 1 31 0 1; -1 4 4 0; 1 11 0 1; -1 30 30 0; 1 64 0 1; -1 5 4 0; 1 19 0 1; -1 8 6 0
+1 3 0 1; 1 16 0 1; 1 5 0 1
+1 6 0 1; 1 30 0 1; 1 8 8 1; 1 4 0 1; 1 41 0 1; 1 3 3 1; 1 7 0 1
+1 4 0 1; 1 12 0 1; 1 2 2 1; 1 6 0 1; 1 22 0 1; 1 13 13 1; 1 5 0 1; 1 9 9 1; 1 2 0 1
+1 9 0 1; 1 70 0 1; 1 2 0 1
+1 2 0 1; 1 5 0 1; 1 1 0 1
+1 8 0 1; 1 4 2 1; 1 33 0 1; 1 4 0 1
 0 2 2 0; 0 3 3 0; 0 1 1 0; 0 9 0 1; 0 55 1 1; 0 80 4 1; 0 4 0 1; 0 62 0 1; 0 3 3 0; 0 5 4 0; 0 6 2 0
 0 1 1 0; 0 2 2 0; 0 2 2 0; 0 7 0 1; 0 33 0 1; 0 21 2 1; 0 48 0 1; 0 2 2 0; 0 8 8 0; 0 7 7 0; 0 4 3 0
 0 4 4 0; 0 3 3 0; 0 6 0 1; 0 28 0 1; 0 17 0 1; 0 2 0 1; 0 95 3 1; 0 12 0 1; 0 12 11 0; 0 9 9 0; 0 3 1 0
 0 1 1 0; 0 1 1 0; -1 40 0 0; 0 10 0 1; 0 72 0 1; 0 36 5 1; 0 5 0 1; 0 41 0 1; -1 18 0 0; 0 2 2 0; 0 3 2 0
+0 2 2 0; 0 1 1 0; 0 8 0 1; 0 45 0 1; 0 8 7 1; 0 38 1 1; 0 4 0 0
+0 1 1 0; 0 1 1 0; 0 5 0 1; 0 30 0 1; 0 11 10 1; 0 66 2 1; 0 6 6 1; 0 27 0 1; 0 2 2 0; 0 1 1 0; 0 5 0 0
+0 6 0 1; 0 51 0 1; 0 7 6 1; 0 24 0 1; 0 19 0 1; 0 3 0 0
+0 3 3 0; 0 2 2 0; 0 7 0 1; 0 13 12 1; 0 88 0 1; 0 40 0 1; 0 5 0 0
+0 2 2 0; 0 2 2 0; 0 6 0 1; 0 29 0 1; 0 9 9 1; 0 34 0 1; 0 5 5 1; 0 18 0 1; 0 3 3 0; 0 2 2 0
+0 1 1 0; 0 3 3 0; 0 7 0 1; 0 16 0 1; 0 4 4 1; 0 47 0 1; 0 12 12 1; 0 21 0 1; 0 7 7 1; 0 15 0 1; 0 5 0 0
 0 12 0 1; 0 31 0 1; 0 24 0 1
 0 3 0 1
 0 25 0 1
@@ -186,7 +209,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def main_text(page: pd.Series) -> pd.Series:
         found = [blocks(p or "") for p in page]
         x = [_features([b[1:] for b in own]) for own in found if own]
-        keep = iter(trees.score(tree, np.concatenate(x)) > 0.5 if x else ())
+        x = np.concatenate(x or [np.empty((0, len(FEATURES)))])
+        keep = iter((trees.score(tree, x) > 0.5) & (x[:, -1] >= 0))  # parts marked as something else never count
         return pd.Series(["\n".join([b[0] for b in own if next(keep)]) for own in found], dtype=object)
 
     return pages.withColumn("text", main_text(F.col(f"`{html_col}`"))).withColumn("n_chars", F.length("text").cast("bigint"))

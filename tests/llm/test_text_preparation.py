@@ -150,6 +150,18 @@ def test_main_text(spark):
     assert rows[1].text == "" and rows[1].n_chars == 0
 
 
+def test_neighbours_tell_links_in_the_text_from_lists_of_links(spark):
+    story = "The river rose by two metres over night and reached the lower streets of the old town before the morning came"
+    link, sections = '<p><a href="/r">See the full report of the weather service</a></p>', "".join(
+        f'<li><a href="/{s}">{s}</a></li>' for s in ("Sports", "Business", "Local news", "Travel"))
+    unmarked = f"""<ul>{sections}</ul><h1>Flood in the old town this morning</h1><p>{story}</p>{link}<p>{story}</p><p>© 2024 The Gazette</p>"""
+    marked = f"<article><h1>Flood</h1><p>{story}</p><ul>{sections}</ul><p>{story}</p>{link}<p>{story}</p><p>No one was hurt.</p></article>"
+    rows = html_text.extract_main_text(spark.createDataFrame([(1, unmarked), (2, marked)], "page_id int, html string")).sort("page_id").collect()
+    report = "See the full report of the weather service"
+    assert rows[0].text.split("\n") == ["Flood in the old town this morning", story, report, story]
+    assert rows[1].text.split("\n") == ["Flood", story, story, report, story, "No one was hurt."]
+
+
 @pytest.mark.parametrize("wrapper", ['class="overflow-hidden"', 'aria-hidden="false"', 'class="content has-sidebar"', "class=no-sidebar",
                                      'class="page sidebar"', 'id="search"'])
 def test_wrappers_keep_their_article(wrapper):
