@@ -124,3 +124,24 @@ def test_tuning_compares_model_types_and_joint_kernel_fits_learn(table, monkeypa
     assert [r.points for r in rows.values()] == [4, 4] and scores.count() == 8
     assert rows["leaf_limited_boosting"].chosen and not rows["support_vector_regression"].chosen and bundle.model_type == "LightGBM"
     assert rows["support_vector_regression"].best_score > 0.5 and '"kernel":"rbf"' in rows["support_vector_regression"].best_params
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_added_up(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = ht.Rows(rng.integers(0, 64, (4000, 5)).astype(np.uint8), rng.normal(size=4000), np.arange(4000, dtype=np.uint64), np.zeros(4000, int), np.zeros(4000))
+    added, add_up = [], ht._add_up
+    monkeypatch.setattr(ht, "_add_up", lambda rows, own, *more: added.append(len(own)) or add_up(rows, own, *more))
+    ht._grow_here(rows, ht.TreeFit(rounds=1, depth=5), 2.0**18)
+    _, root, *below = added
+    assert root == 4000 and len(below) == 4 and max(below) <= 2000
+
+
+def test_small_nodes_split_by_sorting_as_by_histograms():
+    rng = np.random.default_rng(5)
+    slot = np.sort(rng.integers(0, 40, 900))
+    rows = ht.Rows(rng.integers(0, 9, (900, 3)).astype(np.uint8), np.zeros(900), np.arange(900), np.zeros(900), np.zeros(900))
+    weight, residual = rng.integers(1, 4, 900), rng.integers(-50, 50, 900) * 1.0
+    fit = ht.TreeFit(min_leaf=3, min_split=9)
+    sorted_, summed = ht._best_by_sorting(rows.columns, slot, weight, residual, fit), ht._best_splits(*ht._add_up(rows, np.arange(900), slot, weight, residual, 40), fit)
+    assert all((getattr(sorted_, f)[summed.gain > 0] == getattr(summed, f)[summed.gain > 0]).all() for f in ht.Splits.__dataclass_fields__)
+    assert ((sorted_.gain > 0) == (summed.gain > 0)).all() and (summed.gain > 0).any()
