@@ -131,3 +131,14 @@ def test_search_scores_every_point_and_ranks(spark):
     assert {(r["n_estimators"], r["learning_rate"]) for r in rows} == {(2, 0.1), (5, 0.1), (2, 0.3), (5, 0.3)}
     assert best == points[[(p["n_estimators"], p["learning_rate"]) for p in points].index(
         (rows[0]["n_estimators"], rows[0]["learning_rate"]))]
+
+
+def test_kernel_regression_shares_its_rows_among_tasks(spark, monkeypatch):
+    from cellforge.models import kernel_svr
+    monkeypatch.setattr(kernel_svr, "FILE_ROWS", 100)
+    monkeypatch.setattr(kernel_svr, "BLOCK_ROWS", 30)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id * 0.5 AS x", "id % 7 * 1.0 AS y")
+    blocks = kernel_svr.stored_blocks(rows, 1000)
+    assert len(blocks.inputFiles()) == 10
+    found = np.concatenate([np.frombuffer(r.block).reshape(-1, 2) for r in blocks.collect()])
+    assert sorted(map(tuple, found)) == [(i * 0.5, i % 7) for i in range(1000)]
