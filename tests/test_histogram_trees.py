@@ -145,3 +145,23 @@ def test_small_nodes_split_by_sorting_as_by_histograms():
     sorted_, summed = ht._best_by_sorting(rows.columns, slot, weight, residual, fit), ht._best_splits(*ht._add_up(rows, np.arange(900), slot, weight, residual, 40), fit)
     assert all((getattr(sorted_, f)[summed.gain > 0] == getattr(summed, f)[summed.gain > 0]).all() for f in ht.Splits.__dataclass_fields__)
     assert ((sorted_.gain > 0) == (summed.gain > 0)).all() and (summed.gain > 0).any()
+
+
+@pytest.mark.parametrize("fit", [ht.TreeFit(rounds=4, depth=5, subsample=0.8, holdout=1, scored_after=(4,)), ht.TreeFit(rounds=3, depth=4, leaves=6, scored_after=(3,)),
+                                 ht.TreeFit(rounds=2, depth=9, forest=True, holdout=0, scored_after=(2,))])
+def test_nodes_with_and_without_lists_of_rows_are_split_alike(fit, monkeypatch):
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, ht.BINS, (3000, 5)).astype(np.uint8)
+    rows = ht.Rows(codes, codes[:, 0] * 0.1 + rng.normal(0, 1, 3000), rng.integers(0, 2**62, 3000).astype(np.uint64), np.arange(3000) % 3, np.zeros(3000))
+    scale, found = ht.residual_scale(rows.label.min(), rows.label.max()), []
+    for rows_listed, at_once in (3000, 1 << 16), (500, 1 << 16), (1, 700):
+        monkeypatch.setattr(ht, "ROWS_LISTED", rows_listed)
+        monkeypatch.setattr(ht, "LISTED_AT_ONCE", at_once)
+        found.append(ht._grow_here(rows, fit, scale))
+    # What each tree adds to its model's predictions is taken from its full form; it must be what the finished tree says.
+    total = sum(t.value[t.nodes(codes)] for t in found[0][0]) / (fit.rounds if fit.forest else 1)
+    fitted = ht._fitted_rows(rows, fit)
+    assert found[0][1][0][-1] == pytest.approx(((rows.label - total)[fitted] ** 2).sum())
+    for trees, scores in found[1:]:
+        assert scores == found[0][1]
+        assert all((getattr(t, f) == getattr(o, f)).all() for t, o in zip(trees, found[0][0], strict=True) for f in ht.Tree.__dataclass_fields__)
