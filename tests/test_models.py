@@ -142,3 +142,18 @@ def test_kernel_regression_shares_its_rows_among_tasks(spark, monkeypatch):
     assert len(blocks.inputFiles()) == 10
     found = np.concatenate([np.frombuffer(r.block).reshape(-1, 2) for r in blocks.collect()])
     assert sorted(map(tuple, found)) == [(i * 0.5, i % 7) for i in range(1000)]
+
+
+def test_kernel_search_scores_alike_in_tasks_and_in_steps_of_all_models(spark, monkeypatch):
+    from cellforge.models import kernel_svr
+    x = np.random.default_rng(5).normal(size=(300, 2))
+    rows = spark.createDataFrame([(float(a), float(b), float(a * 0.5 + np.sin(b)), i % 3) for i, (a, b) in enumerate(x)], "a double, b double, label double, fold int")
+    points = [{"kernel": k, "C": c, "epsilon": 0.01} for k in ("rbf", "linear") for c in (0.1, 10.0)]
+    found = []
+    for limit in (kernel_svr.VALUES_IN_A_TASK, 0):
+        monkeypatch.setattr(kernel_svr, "VALUES_IN_A_TASK", limit)
+        scores = kernel_svr.fold_scores(rows, ["a", "b"], "label", "fold", points, 3, landmark_count=20, steps=4)
+        found.append({(i, k): (s.n, s.r2) for i, k, s in scores})
+    assert len(found[0]) == 12 and found[0].keys() == found[1].keys()
+    for key, (n, r2) in found[0].items():
+        assert n == found[1][key][0] == 100 and r2 == pytest.approx(found[1][key][1], abs=1e-6)
