@@ -157,3 +157,20 @@ def test_kernel_search_scores_alike_in_tasks_and_in_steps_of_all_models(spark, m
     assert len(found[0]) == 12 and found[0].keys() == found[1].keys()
     for key, (n, r2) in found[0].items():
         assert n == found[1][key][0] == 100 and r2 == pytest.approx(found[1][key][1], abs=1e-6)
+
+
+def test_parts_of_the_evaluation_report_run_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+    from types import SimpleNamespace
+    from cellforge.models import evaluation
+    from cellforge.plans import modeling
+    rows = spark.createDataFrame([("C1", i, i / 10, i / 10) for i in range(20)], "cell_id string, cycle bigint, label double, prediction double")
+    all_started = Barrier(3, timeout=30)
+    part = lambda result: lambda *args: all_started.wait() >= 0 and result
+    monkeypatch.setattr(modeling, "_design", lambda *args: rows)
+    monkeypatch.setattr(evaluation, "train_and_score", part((SimpleNamespace(features=["x"]), rows)))
+    monkeypatch.setattr(evaluation, "cross_validate", part(spark.createDataFrame([(0.5, 0.1)], "mean_r2 double, std_r2 double")))
+    monkeypatch.setattr(evaluation, "search", part((spark.createDataFrame([(0.7, 1)], "mean_r2 double, rank int"), {"max_depth": 3})))
+    report = modeling.evaluation_report(spark, "").first()
+    assert (report["cv_mean"], report["best_score"], report["best_params"], report["mse"]) == (0.5, 0.7, '{"max_depth":3}', 0.0)
+    assert report["n_train"] + report["n_test"] == 20
