@@ -1,9 +1,9 @@
 """Physical-plan properties: JVM-side hot paths, pushed-down scans, bounded exchanges."""
 
-from cellforge.operators import features, health
+from cellforge.operators import cleaning, features, health
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, raw_samples
 
 
 def _plan(df) -> str:
@@ -35,3 +35,12 @@ def test_health_report_shuffles_only_small_tables(spark):
     # before the first two exchanges, and no sort-merge join on samples.
     assert "SortMergeJoin" not in plan
     assert plan.count("partial_") >= 2
+
+
+def test_cleaning_leaves_samples_where_they_are(spark):
+    rows = [(i + 1, "AB"[i % 2], 1 + i // 10, i + 1, f"{3.7 + i % 5 / 100:.2f}", 1.0, 2.0) for i in range(60)]
+    cleaned, _ = cleaning.clean_measurements(spark, samples.curate(raw_samples(spark, rows)))
+    plan = _plan(cleaned)
+    # Means, bounds, baselines and scaling are joined as small tables: no shuffle of samples is left.
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert cleaned.count() == 60
