@@ -1,5 +1,6 @@
 """Physical-plan properties: JVM-side hot paths, pushed-down scans, bounded exchanges."""
 
+from cellforge.models import design
 from cellforge.operators import cleaning, features, health
 from cellforge.sources import samples
 from cellforge.sources.tables import read_table
@@ -44,3 +45,8 @@ def test_cleaning_leaves_samples_where_they_are(spark):
     # Means, bounds, baselines and scaling are joined as small tables: no shuffle of samples is left.
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
     assert cleaned.count() == 60
+
+
+def test_design_rows_curate_the_samples_once(spark):
+    plan = _plan(design.model_inputs(samples.curated_samples(spark, data_dir())))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
